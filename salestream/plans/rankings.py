@@ -44,9 +44,10 @@ def exact_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N) -> D
 
 
 def cumulative_cells(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPTH,
-                     width: int = CMS_WIDTH) -> DataFrame:
+                     width: int = CMS_WIDTH, prior_cells: DataFrame | None = None) -> DataFrame:
     """Counters of the sketch over batches <= b, for every b in ``batches``.
 
+    ``prior_cells`` are counters accumulated before the first of ``batches``.
     Dense: batches x depth x width rows, a bound set by the number of batches and
     the sketch shape, never by the data volume.
     """
@@ -56,9 +57,14 @@ def cumulative_cells(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPT
                        (F.col("cell") % width).cast("int").alias("bucket"))
     w = (Window.partitionBy("row_idx", "bucket").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.join(increments, ["batch_id", "row_idx", "bucket"], "left")
-            .select("batch_id", "row_idx", "bucket",
-                    F.sum(F.coalesce(F.col("total"), F.lit(0))).over(w).cast("long").alias("total")))
+    running = (grid.join(increments, ["batch_id", "row_idx", "bucket"], "left")
+               .select("batch_id", "row_idx", "bucket",
+                       F.sum(F.coalesce(F.col("total"), F.lit(0))).over(w).cast("long").alias("total")))
+    if prior_cells is None:
+        return running
+    base = F.broadcast(prior_cells.select("row_idx", "bucket", F.col("total").alias("_base")))
+    return running.join(base, ["row_idx", "bucket"], "left").select(
+        "batch_id", "row_idx", "bucket", (F.col("total") + F.coalesce(F.col("_base"), F.lit(0))).alias("total"))
 
 
 def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
@@ -70,17 +76,25 @@ def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, wid
 
 
 def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, depth: int = CMS_DEPTH,
-                       width: int = CMS_WIDTH) -> DataFrame:
+                       width: int = CMS_WIDTH, prior_cells: DataFrame | None = None,
+                       prior_candidates: DataFrame | None = None) -> DataFrame:
     """Top k by Count-Min estimate over batches <= b, for every b in ``batches``.
 
-    Candidates at ``b`` are the named products seen in batches <= b.
+    Candidates at ``b`` are the named products seen in batches <= b, plus
+    ``prior_candidates`` (product_name) when the sketch continues from
+    ``prior_cells``, the counters of earlier batches.
     """
-    cells = cumulative_cells(units, batches, depth, width)
+    cells = cumulative_cells(units, batches, depth, width, prior_cells)
     appear = estimates_at(units.select("batch_id", "product_name"), cells, depth, width)
     floors = running_top.batch_floors(appear, batches, k)
     firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"))
-    final_est = count_min.estimate(firsts, count_min.build(units, depth=depth, width=width),
-                                   depth=depth, width=width, out="final")
+    if prior_candidates is not None:
+        start = batches.agg(F.min("batch_id")).scalar()
+        carried = prior_candidates.select("product_name").withColumn("first_batch", start)
+        firsts = firsts.unionByName(carried).groupBy("product_name").agg(F.min("first_batch").alias("first_batch"))
+    last = batches.agg(F.max("batch_id")).scalar()
+    final_pairs = firsts.select(F.lit(last).alias("batch_id"), "product_name")
+    final_est = estimates_at(final_pairs, cells, depth, width).select("product_name", F.col("value").alias("final"))
     products = firsts.join(final_est, "product_name")
     pairs = running_top.candidate_pairs(products, floors)
     values = estimates_at(pairs, cells, depth, width)
