@@ -84,7 +84,9 @@ def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, dep
     ``prior_candidates`` (product_name) when the sketch continues from
     ``prior_cells``, the counters of earlier batches.
     """
-    cells = cumulative_cells(units, batches, depth, width, prior_cells)
+    # Bounded by batches x depth x width rows and read three times below: materialize it
+    # once in the shared checkpoint folder rather than recomputing its window.
+    cells = cumulative_cells(units, batches, depth, width, prior_cells).checkpoint()
     appear = estimates_at(units.select("batch_id", "product_name"), cells, depth, width)
     floors = running_top.batch_floors(appear, batches, k)
     firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"))

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from salestream.functions.money import finite, revenue_sum
 from salestream.plans.inputs import clean_rows, named_rows
 
-UNITS = F.sum(F.col("Quantity_int").cast("long"))
-REVENUE = revenue_sum(F.col("Total_Sales_INR_double"))
+
+
+def _units():
+    return F.sum(F.col("Quantity_int").cast("long")).alias("units")
+
+
+def _revenue():
+    return revenue_sum(F.col("Total_Sales_INR_double")).alias("revenue")
 
 
 def query_clean_sales(spark: SparkSession, tables_dir: str, state: str = "Maharashtra",
@@ -30,14 +36,14 @@ def query_clean_sales(spark: SparkSession, tables_dir: str, state: str = "Mahara
 def query_exact_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact rows, units and revenue per product name (NULL and "" are groups of their own)."""
     return (clean_rows(spark, tables_dir).groupBy(F.col("Product_Name").alias("product_name"))
-            .agg(F.count(F.lit(1)).alias("row_count"), UNITS.alias("units"), REVENUE.alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("row_count"), _units(), _revenue()))
 
 
 def daily_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, units and revenue per order date and product category."""
     return (clean_rows(spark, tables_dir)
             .groupBy(F.col("Order_Date").alias("order_date"), F.col("Product_Category").alias("category"))
-            .agg(F.count(F.lit(1)).alias("row_count"), UNITS.alias("units"), REVENUE.alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("row_count"), _units(), _revenue()))
 
 
 def sales_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,14 +51,14 @@ def sales_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (clean_rows(spark, tables_dir)
             .groupBy(F.trunc("Order_Date", "month").alias("month"), F.col("State").alias("state"))
             .agg(F.count_distinct("Order_ID").alias("orders"), F.count(F.lit(1)).alias("row_count"),
-                 REVENUE.alias("revenue")))
+                 _revenue()))
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, rows, revenue and revenue share per payment method."""
     clean = clean_rows(spark, tables_dir)
     per = clean.groupBy(F.col("Payment_Method").alias("payment_method")).agg(
-        F.count_distinct("Order_ID").alias("orders"), F.count(F.lit(1)).alias("row_count"), REVENUE.alias("revenue"))
+        F.count_distinct("Order_ID").alias("orders"), F.count(F.lit(1)).alias("row_count"), _revenue())
     total = per.agg(F.sum("revenue")).scalar()
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return per.withColumn("revenue_share", share)
@@ -62,7 +68,7 @@ def delivery_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and units per category and delivery status, with the status's share of the category's rows."""
     per = (clean_rows(spark, tables_dir)
            .groupBy(F.col("Product_Category").alias("category"), F.col("Delivery_Status").alias("status"))
-           .agg(F.count(F.lit(1)).alias("row_count"), UNITS.alias("units")))
+           .agg(F.count(F.lit(1)).alias("row_count"), _units()))
     cat = Window.partitionBy("category")
     return per.withColumn("row_share", F.col("row_count") / F.sum("row_count").over(cat))
 
@@ -71,7 +77,7 @@ def top_customers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFra
     """The n customers with the highest revenue (ties by customer id)."""
     per = (clean_rows(spark, tables_dir).filter(F.col("Customer_ID").isNotNull())
            .groupBy(F.col("Customer_ID").alias("customer_id"))
-           .agg(F.count_distinct("Order_ID").alias("orders"), UNITS.alias("units"), REVENUE.alias("revenue")))
+           .agg(F.count_distinct("Order_ID").alias("orders"), _units(), _revenue()))
     top = per.orderBy(F.desc("revenue"), "customer_id").limit(n)
     w = Window.orderBy(F.desc("revenue"), "customer_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "orders", "units", "revenue")
@@ -87,7 +93,7 @@ def product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, units, revenue, customers and first order date per order id."""
     return (clean_rows(spark, tables_dir).groupBy(F.col("Order_ID").alias("order_id"))
-            .agg(F.count(F.lit(1)).alias("lines"), UNITS.alias("units"), REVENUE.alias("revenue"),
+            .agg(F.count(F.lit(1)).alias("lines"), _units(), _revenue(),
                  F.count_distinct("Customer_ID").alias("customers"), F.min("Order_Date").alias("first_order_date")))
 
 
@@ -95,7 +101,7 @@ def product_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and rows per order date and named product: the event-time sales series."""
     return (named_rows(clean_rows(spark, tables_dir))
             .groupBy(F.col("Order_Date").alias("order_date"), F.col("Product_Name").alias("product_name"))
-            .agg(F.count(F.lit(1)).alias("row_count"), UNITS.alias("units")))
+            .agg(F.count(F.lit(1)).alias("row_count"), _units()))
 
 
 def total_mismatch_audit(spark: SparkSession, tables_dir: str, tolerance: float = 1.0) -> DataFrame:
