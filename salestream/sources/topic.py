@@ -61,4 +61,16 @@ def read_topic_stream(
     reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
+    return reader.parquet(path).select(*TOPIC_COLUMNS)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder of files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
