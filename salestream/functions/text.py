@@ -26,9 +26,13 @@ def name_key(names: Column) -> Column:
     return F.pandas_udf(fold, "string")(names)
 
 
-def row_line(*cols: str) -> Column:
-    """Values as text joined by " | ", NULL written as ``null``."""
-    return F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
+def row_line(*names: str, cols: list[Column] | None = None) -> Column:
+    """Values as text joined by " | ", NULL written as ``null``.
+
+    ``cols`` optionally gives the expressions for ``names`` (such as trimmed fields).
+    """
+    exprs = cols if cols is not None else [F.col(n) for n in names]
+    return F.concat_ws(" | ", *[F.coalesce(c.cast("string"), F.lit("null")) for c in exprs])
 
 
 def split_top_text(text: Column) -> Column:

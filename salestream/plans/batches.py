@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from salestream.functions.batches import batch_date
 from salestream.functions.text import name_key
 from salestream.operators import bloom
-from salestream.plans.inputs import batch_units, clean_rows, named_rows, nonempty_batches, read_table
+from salestream.plans.inputs import (batch_name_summary, batch_units, clean_rows, named_rows, nonempty_batches,
+                                     read_table, summary_batches, summary_units)
 from salestream.plans.rankings import exact_running_top, render_ranking
 from salestream.settings import DISTINCT_RSD
 
@@ -66,9 +67,9 @@ def unique_products_running_approx(spark: SparkSession, tables_dir: str) -> Data
     Each batch contributes one HLL sketch; the running estimate unions the
     sketches of batches up to b, so no batch is rescanned.
     """
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    per_batch = (named_rows(clean).groupBy("batch_id").agg(F.hll_sketch_agg("Product_Name").alias("sketch")))
-    batches = nonempty_batches(clean).select("batch_id").join(per_batch, "batch_id", "left")
+    summary = batch_name_summary(spark, tables_dir)
+    per_batch = (named_rows(summary).groupBy("batch_id").agg(F.hll_sketch_agg("Product_Name").alias("sketch")))
+    batches = summary_batches(summary).select("batch_id").join(per_batch, "batch_id", "left")
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.hll_union_agg("sketch", True).over(w)
     return batches.select("batch_id", F.coalesce(F.hll_sketch_estimate(running), F.lit(0)).alias("products_so_far"))
@@ -112,7 +113,10 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_batches(clean_with_batch: DataFrame) -> DataFrame:
-    """``(product_name, batch_id)``: the first batch of every named product."""
+    """``(product_name, batch_id)``: the first batch of every named product.
+
+    Accepts clean rows or a batch-name summary (both have batch_id and Product_Name).
+    """
     return (named_rows(clean_with_batch).groupBy(F.col("Product_Name").alias("product_name"))
             .agg(F.min("batch_id").alias("batch_id")))
 
@@ -135,18 +139,18 @@ def stream_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_product_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced new products per non-empty batch, zero included."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    counts = bloom_sightings(clean).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_products"))
-    return (nonempty_batches(clean).select("batch_id").join(counts, "batch_id", "left")
+    summary = batch_name_summary(spark, tables_dir)
+    counts = bloom_sightings(summary).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_products"))
+    return (summary_batches(summary).select("batch_id").join(counts, "batch_id", "left")
             .select("batch_id", F.coalesce("new_products", F.lit(0)).cast("long").alias("new_products")))
 
 
 def new_product_detection_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: true first appearances, filter announcements and the launches missed."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    true_new = first_batches(clean).groupBy("batch_id").agg(F.count(F.lit(1)).alias("true_new"))
-    detected = bloom_sightings(clean).groupBy("batch_id").agg(F.count(F.lit(1)).alias("detected"))
-    out = (nonempty_batches(clean).select("batch_id").join(true_new, "batch_id", "left")
+    summary = batch_name_summary(spark, tables_dir)
+    true_new = first_batches(summary).groupBy("batch_id").agg(F.count(F.lit(1)).alias("true_new"))
+    detected = bloom_sightings(summary).groupBy("batch_id").agg(F.count(F.lit(1)).alias("detected"))
+    out = (summary_batches(summary).select("batch_id").join(true_new, "batch_id", "left")
            .join(detected, "batch_id", "left")
            .select("batch_id", F.coalesce("true_new", F.lit(0)).cast("long").alias("true_new"),
                    F.coalesce("detected", F.lit(0)).cast("long").alias("detected")))
@@ -176,11 +180,11 @@ def bloom_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact statistics row of each non-empty batch: rows, distinct names, new products, top ten."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    batches = clean.groupBy("batch_id").agg(F.count(F.lit(1)).alias("clean_rows"),
-                                           F.count_distinct("Product_Name").alias("unique_products"))
-    new = first_batches(clean).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_products"))
-    top = render_ranking(exact_running_top(batch_units(clean), batches.select("batch_id")), "value")
+    summary = batch_name_summary(spark, tables_dir)
+    batches = summary.groupBy("batch_id").agg(F.sum("rows").alias("clean_rows"),
+                                             F.count("Product_Name").alias("unique_products"))
+    new = first_batches(summary).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_products"))
+    top = render_ranking(exact_running_top(summary_units(summary), batches.select("batch_id")), "value")
     return (batches.join(new, "batch_id", "left").join(top, "batch_id", "left")
             .select("batch_id", "clean_rows", "unique_products",
                     F.coalesce("new_products", F.lit(0)).cast("long").alias("new_products"),

@@ -37,6 +37,40 @@ def clean_rows(spark: SparkSession, tables_dir: str, with_batch: bool = False) -
     return clean_from_classified(classified, keep=keep)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate that several branches of a plan read.
+
+    Without it every branch (and every scalar subquery) would scan and parse the
+    topic again. The data is written once to the shared checkpoint folder, which
+    also cuts the lineage, so a lost executor does not recompute the parse.
+    Callers use it only for aggregates whose size is bounded by keys such as
+    (batch, product), never for raw rows.
+    """
+    return df.checkpoint(eager=True)
+
+
+def batch_name_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(batch_id, Product_Name, rows, qty_sum) over clean rows, materialized once.
+
+    NULL and "" names keep their own rows, so the summary also yields every
+    non-empty batch and its clean row count.
+    """
+    clean = clean_rows(spark, tables_dir, with_batch=True)
+    summary = clean.groupBy("batch_id", "Product_Name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("Quantity_int").cast("long")).alias("qty_sum"))
+    return reuse(summary)
+
+
+def summary_units(summary: DataFrame) -> DataFrame:
+    """(batch_id, product_name, qty_sum) of named products from a batch-name summary."""
+    return named_rows(summary).select("batch_id", F.col("Product_Name").alias("product_name"), "qty_sum")
+
+
+def summary_batches(summary: DataFrame) -> DataFrame:
+    """(batch_id, clean_rows) of every non-empty batch from a batch-name summary."""
+    return summary.groupBy("batch_id").agg(F.sum("rows").alias("clean_rows"))
+
+
 def named_rows(clean: DataFrame) -> DataFrame:
     """Rows whose Product_Name is neither NULL nor "" (names compare exactly)."""
     return clean.filter(F.col("Product_Name").isNotNull() & (F.col("Product_Name") != ""))

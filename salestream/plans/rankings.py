@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salestream.functions.hashing import hash_position
 from salestream.operators import count_min, running_top
-from salestream.plans.inputs import batch_units, clean_rows, named_rows, nonempty_batches
+from salestream.plans.inputs import (batch_name_summary, clean_rows, named_rows, reuse, summary_batches,
+                                     summary_units)
 from salestream.settings import CMS_DEPTH, CMS_WIDTH, TOP_N
 
 
@@ -33,6 +35,7 @@ def exact_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N) -> D
         "batch_id", "product_name",
         F.sum("qty_sum").over(by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
         F.lead("batch_id").over(by_product).alias("next_batch"))
+    steps = reuse(steps)
     floors = running_top.batch_floors(steps.select("batch_id", "product_name", "value"), batches, k)
     products = steps.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"),
                                                  F.max("value").alias("final"))
@@ -49,17 +52,19 @@ def cumulative_cells(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPT
 
     ``prior_cells`` are counters accumulated before the first of ``batches``.
     Dense: batches x depth x width rows, a bound set by the number of batches and
-    the sketch shape, never by the data volume.
+    the sketch shape, never by the data volume. One shuffle, by counter: the
+    per-batch sums and the running sums both reuse that partitioning.
     """
-    increments = count_min.build(units, by=("batch_id",), depth=depth, width=width)
-    grid = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth * width - 1))).alias("cell"))
-    grid = grid.select("batch_id", (F.col("cell") / width).cast("int").alias("row_idx"),
-                       (F.col("cell") % width).cast("int").alias("bucket"))
+    touched = count_min.key_cells(units.select("batch_id", "product_name", "qty_sum"), "product_name", depth, width)
+    touched = touched.select("batch_id", "row_idx", "bucket", F.col("qty_sum").alias("total"))
+    zeros = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth * width - 1))).alias("cell"))
+    zeros = zeros.select("batch_id", (F.col("cell") / width).cast("int").alias("row_idx"),
+                         (F.col("cell") % width).cast("int").alias("bucket"), F.lit(0).cast("long").alias("total"))
+    both = touched.unionByName(zeros).repartition("row_idx", "bucket")
+    per_batch = both.groupBy("row_idx", "bucket", "batch_id").agg(F.sum("total").alias("total"))
     w = (Window.partitionBy("row_idx", "bucket").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (grid.join(increments, ["batch_id", "row_idx", "bucket"], "left")
-               .select("batch_id", "row_idx", "bucket",
-                       F.sum(F.coalesce(F.col("total"), F.lit(0))).over(w).cast("long").alias("total")))
+    running = per_batch.select("batch_id", "row_idx", "bucket", F.sum("total").over(w).cast("long").alias("total"))
     if prior_cells is None:
         return running
     base = F.broadcast(prior_cells.select("row_idx", "bucket", F.col("total").alias("_base")))
@@ -67,39 +72,106 @@ def cumulative_cells(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPT
         "batch_id", "row_idx", "bucket", (F.col("total") + F.coalesce(F.col("_base"), F.lit(0))).alias("total"))
 
 
-def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
-    """``(batch_id, product_name, value)``: estimate of each pair from the sketch at its batch."""
+def cumulative_arrays(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
+                      prior_cells: DataFrame | None = None, first_batch: int | None = None) -> DataFrame:
+    """(batch_id, totals): the counters over batches <= b as one row-major array per batch.
+
+    Increments are grouped by sketch row (``depth`` groups); each group turns its
+    sparse increments into a batches x width matrix and takes running sums down
+    the batches with numpy. A group holds one sketch row over the batches, a size
+    set by the number of batches and the width, not by the data volume.
+    """
+    touched = count_min.key_cells(units.select("batch_id", "product_name", "qty_sum"), "product_name", depth, width)
+    parts = touched.select("batch_id", "row_idx", "bucket", F.col("qty_sum").alias("total"))
+    markers = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_idx"))
+    parts = parts.unionByName(markers.select("batch_id", F.col("row_idx").cast("int"),
+                                             F.lit(-1).alias("bucket"), F.lit(0).cast("long").alias("total")))
+    if prior_cells is not None:
+        parts = parts.unionByName(prior_cells.select(F.lit(first_batch).cast("long").alias("batch_id"),
+                                                     "row_idx", "bucket", "total"))
+
+    def running(pdf):
+        import numpy as np
+        import pandas as pd
+
+        ids = np.sort(pdf["batch_id"].unique())
+        real = pdf[pdf["bucket"] >= 0]
+        matrix = np.zeros((len(ids), width), dtype=np.int64)
+        np.add.at(matrix, (np.searchsorted(ids, real["batch_id"].to_numpy()), real["bucket"].to_numpy()),
+                  real["total"].to_numpy())
+        matrix = matrix.cumsum(axis=0)
+        return pd.DataFrame({"batch_id": ids, "row_idx": int(pdf["row_idx"].iloc[0]), "totals": list(matrix)})
+
+    rows = parts.groupBy("row_idx").applyInPandas(running, "batch_id long, row_idx int, totals array<long>")
+    ordered = F.array_sort(F.collect_list(F.struct("row_idx", "totals")))
+    return rows.groupBy("batch_id").agg(F.flatten(F.transform(ordered, lambda e: e["totals"])).alias("totals"))
+
+
+def cell_arrays(cells: DataFrame, width: int = CMS_WIDTH) -> DataFrame:
+    """(batch_id, totals): the dense counters of each batch as one array, row-major."""
+    entries = F.array_sort(F.collect_list(F.struct((F.col("row_idx") * width + F.col("bucket")).alias("cell"),
+                                                   "total")))
+    return cells.groupBy("batch_id").agg(F.transform(entries, lambda e: e["total"]).alias("totals"))
+
+
+def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
+                 arrays: DataFrame | None = None) -> DataFrame:
+    """``(batch_id, product_name, value)``: estimate of each pair from the sketch at its batch.
+
+    With ``arrays`` (see :func:`cell_arrays`, broadcast by the caller after a size
+    check) each pair reads its counters map-side; otherwise pairs are joined to the
+    counter rows.
+    """
+    if arrays is not None:
+        reads = [F.element_at("totals", (F.lit(i * width + 1) + hash_position(F.col("product_name"), i, width))
+                              .cast("int")) for i in range(depth)]
+        return pairs.join(arrays, "batch_id").select("batch_id", "product_name",
+                                                     F.least(*reads).cast("long").alias("value"))
     probes = count_min.key_cells(pairs, "product_name", depth, width)
     joined = probes.join(cells, ["batch_id", "row_idx", "bucket"], "left")
     return joined.groupBy("batch_id", "product_name").agg(
         F.min(F.coalesce(F.col("total"), F.lit(0))).cast("long").alias("value"))
 
 
+# Largest per-batch counter arrays (batches x depth x width x 8 bytes) that are broadcast.
+MAX_BROADCAST_SKETCH_BYTES = 256 * 1024 * 1024
+
+
 def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, depth: int = CMS_DEPTH,
                        width: int = CMS_WIDTH, prior_cells: DataFrame | None = None,
-                       prior_candidates: DataFrame | None = None) -> DataFrame:
+                       prior_candidates: DataFrame | None = None,
+                       batch_range: tuple[int, int, int] | None = None) -> DataFrame:
     """Top k by Count-Min estimate over batches <= b, for every b in ``batches``.
 
     Candidates at ``b`` are the named products seen in batches <= b, plus
     ``prior_candidates`` (product_name) when the sketch continues from
-    ``prior_cells``, the counters of earlier batches.
+    ``prior_cells``, the counters of earlier batches. ``batch_range`` is
+    (count, first, last) of ``batches`` when the caller already knows it.
     """
-    # Bounded by batches x depth x width rows and read three times below: materialize it
-    # once in the shared checkpoint folder rather than recomputing its window.
-    cells = cumulative_cells(units, batches, depth, width, prior_cells).checkpoint()
-    appear = estimates_at(units.select("batch_id", "product_name"), cells, depth, width)
+    if batch_range is None:
+        row = batches.agg(F.count(F.lit(1)), F.min("batch_id"), F.max("batch_id")).first()
+        batch_range = (row[0], row[1], row[2])
+    stats = dict(zip(("n", "lo", "hi"), batch_range))
+    if not stats["n"]:
+        return units.sparkSession.createDataFrame(
+            [], "batch_id long, rank int, product_name string, value long")
+    arrays = cells = None
+    if stats["n"] * depth * width * 8 <= MAX_BROADCAST_SKETCH_BYTES:
+        arrays = F.broadcast(reuse(cumulative_arrays(units, batches, depth, width, prior_cells, stats["lo"])))
+    else:
+        cells = reuse(cumulative_cells(units, batches, depth, width, prior_cells))
+    appear = estimates_at(units.select("batch_id", "product_name"), cells, depth, width, arrays)
     floors = running_top.batch_floors(appear, batches, k)
     firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"))
     if prior_candidates is not None:
-        start = batches.agg(F.min("batch_id")).scalar()
-        carried = prior_candidates.select("product_name").withColumn("first_batch", start)
+        carried = prior_candidates.select("product_name").withColumn("first_batch", F.lit(stats["lo"]).cast("long"))
         firsts = firsts.unionByName(carried).groupBy("product_name").agg(F.min("first_batch").alias("first_batch"))
-    last = batches.agg(F.max("batch_id")).scalar()
-    final_pairs = firsts.select(F.lit(last).alias("batch_id"), "product_name")
-    final_est = estimates_at(final_pairs, cells, depth, width).select("product_name", F.col("value").alias("final"))
+    final_pairs = firsts.select(F.lit(stats["hi"]).cast("long").alias("batch_id"), "product_name")
+    final_est = estimates_at(final_pairs, cells, depth, width, arrays).select(
+        "product_name", F.col("value").alias("final"))
     products = firsts.join(final_est, "product_name")
     pairs = running_top.candidate_pairs(products, floors)
-    values = estimates_at(pairs, cells, depth, width)
+    values = estimates_at(pairs, cells, depth, width, arrays)
     return running_top.rank_top(values, k)
 
 
@@ -113,10 +185,14 @@ def render_ranking(ranked: DataFrame, value: str, sep: str = ":") -> DataFrame:
 # ---------------------------------------------------------------- query plans
 
 
+def named_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact units per named product over the whole topic, materialized once."""
+    return reuse(product_totals(clean_rows(spark, tables_dir)))
+
+
 def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products with the largest Count-Min estimates over the whole topic."""
-    clean = clean_rows(spark, tables_dir)
-    totals = product_totals(clean)
+    totals = named_totals(spark, tables_dir)
     cells = count_min.build(totals, weight="units")
     est = count_min.estimate(totals, cells)
     return top_by(est, "est_units", TOP_N)
@@ -124,7 +200,7 @@ def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_min_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-Min estimate of cumulative units for every named product."""
-    totals = product_totals(clean_rows(spark, tables_dir))
+    totals = named_totals(spark, tables_dir)
     return count_min.estimate(totals, count_min.build(totals, weight="units"))
 
 
@@ -142,7 +218,7 @@ def candidate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Products whose estimated units are at least ``share`` of all named units."""
-    totals = product_totals(clean_rows(spark, tables_dir))
+    totals = named_totals(spark, tables_dir)
     est = count_min.estimate(totals, count_min.build(totals, weight="units"))
     grand = totals.agg(F.sum("units")).scalar()
     return est.filter(F.col("est_units") >= grand * F.lit(share)).select("product_name", "est_units")
@@ -150,7 +226,7 @@ def heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.
 
 def count_min_error_audit(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Sketch estimate against exact units for the n best-selling products."""
-    totals = product_totals(clean_rows(spark, tables_dir))
+    totals = named_totals(spark, tables_dir)
     cells = count_min.build(totals, weight="units")
     top = totals.orderBy(F.desc("units"), "product_name").limit(n)
     est = count_min.estimate(top, cells)
@@ -160,8 +236,7 @@ def count_min_error_audit(spark: SparkSession, tables_dir: str, n: int = 100) ->
 
 def top_products_since_reset(spark: SparkSession, tables_dir: str, reset_batch: int = 90) -> DataFrame:
     """Final top ten when candidates were cleared before ``reset_batch`` but counts kept."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    units = batch_units(clean)
+    units = summary_units(batch_name_summary(spark, tables_dir))
     cells = count_min.build(units)
     recent = units.filter(F.col("batch_id") >= reset_batch).select("product_name").distinct()
     est = count_min.estimate(recent, cells)
@@ -170,15 +245,15 @@ def top_products_since_reset(spark: SparkSession, tables_dir: str, reset_batch:
 
 def stream_running_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each non-empty daily batch, the top ten by estimate over batches so far."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    ranked = approx_running_top(batch_units(clean), nonempty_batches(clean))
+    summary = batch_name_summary(spark, tables_dir)
+    ranked = approx_running_top(summary_units(summary), summary_batches(summary))
     return ranked.select("batch_id", "rank", "product_name", F.col("value").alias("est_units"))
 
 
 def exact_running_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each non-empty daily batch, the exact top ten by units over batches so far."""
-    clean = clean_rows(spark, tables_dir, with_batch=True)
-    ranked = exact_running_top(batch_units(clean), nonempty_batches(clean))
+    summary = batch_name_summary(spark, tables_dir)
+    ranked = exact_running_top(summary_units(summary), summary_batches(summary))
     return ranked.select("batch_id", "rank", "product_name", F.col("value").alias("units"))
 
 

@@ -116,8 +116,11 @@ class SalesStreamJob:
         """Process the clean rows of one micro-batch (with ``batch_id``)."""
         spark = clean.sparkSession
         clean = clean.persist()
+        batches = clean.groupBy("batch_id").agg(
+            F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx")).persist()
         try:
-            batch_ids = sorted(r[0] for r in clean.select("batch_id").distinct().collect())
+            # One row per logical batch of this micro-batch: a bounded list.
+            batch_ids = sorted(r[0] for r in batches.select("batch_id").collect())
             if not batch_ids:
                 return
             now = F.lit(_utc_now())
@@ -136,10 +139,9 @@ class SalesStreamJob:
                         "sales_new_products")
             self._step("new_products", batch_ids)
 
-            batches = clean.groupBy("batch_id").agg(
-                F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx"))
             ranked = approx_running_top(units, batches.select("batch_id"), self.top_n, self.depth, self.width,
-                                        prior_cells=prior_cells, prior_candidates=prior_candidates)
+                                        prior_cells=prior_cells, prior_candidates=prior_candidates,
+                                        batch_range=(len(batch_ids), batch_ids[0], batch_ids[-1]))
             text = render_ranking(ranked, "value")
             stats = (batches.join(text, "batch_id", "left")
                      .select("batch_id", "unique_products_approx",
@@ -164,6 +166,7 @@ class SalesStreamJob:
             self._step("commit", batch_ids)
             units.unpersist()
         finally:
+            batches.unpersist()
             clean.unpersist()
 
     # -------------------------------------------------------------- stream
