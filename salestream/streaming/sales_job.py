@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from salestream.operators import bloom, count_min
 from salestream.operators.cleaning import classify_messages, clean_from_classified
 from salestream.plans.inputs import named_rows
+from salestream.plans.parallelism import spread_narrow
 from salestream.plans.rankings import approx_running_top, render_ranking
 from salestream.settings import CMS_DEPTH, CMS_WIDTH, DISTINCT_RSD, TOP_N
 from salestream.sources.topic import decode_payload
@@ -170,23 +171,28 @@ class SalesStreamJob:
             clean.unpersist()
 
     # -------------------------------------------------------------- stream
-    def clean_stream(self, messages: DataFrame, batch_column: str | None = "batch_id") -> DataFrame:
-        """Clean rows of a message stream, with the logical batch id when the stream has one."""
+    def clean_batch(self, messages: DataFrame, batch_column: str | None = "batch_id") -> DataFrame:
+        """Clean rows of one batch of topic rows, with the logical batch id when it has one.
+
+        A narrow batch (a few large files) is spread over the cores first, so that
+        parsing runs in parallel.
+        """
         extra = (batch_column,) if batch_column else ()
+        messages = spread_narrow(messages)
         payloads = messages.select("partition", "offset", *extra, decode_payload(F.col("value")).alias("payload"))
         classified = classify_messages(payloads, extra=extra)
         return clean_from_classified(classified, keep=(*extra, "partition", "offset"))
 
     def start(self, messages: DataFrame, batch_column: str | None = "batch_id", trigger: dict | None = None):
         """Start the streaming query over ``messages`` (a streaming frame of topic rows)."""
-        clean = self.clean_stream(messages, batch_column)
 
         def each(batch: DataFrame, epoch_id: int) -> None:
+            clean = self.clean_batch(batch, batch_column)
             if batch_column is None:
-                batch = batch.withColumn("batch_id", F.lit(epoch_id).cast("long"))
-            self.process(batch, epoch_id)
+                clean = clean.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+            self.process(clean, epoch_id)
 
-        writer = clean.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(each)
+        writer = messages.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(each)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
 
