@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salestream.functions.casts import lenient_double, lenient_int, strict_date
 from salestream.operators.parsing import looks_like_object, mentions_order_id, parse_sale_fields
-from salestream.settings import CLEAN_FIELDS, RAW_FIELDS
+from salestream.settings import CLEAN_FIELDS
 
 
 def with_typed_fields(raw: DataFrame) -> DataFrame:
@@ -101,6 +101,6 @@ def reject_quarantine(payloads: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "RAW_FIELDS", "classify_messages", "classify_records", "clean_from_classified",
+    "classify_messages", "classify_records", "clean_from_classified",
     "clean_records", "clean_sales", "reject_quarantine", "with_typed_fields",
 ]

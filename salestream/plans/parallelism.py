@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def spread_narrow(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

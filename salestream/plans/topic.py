@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salestream.operators import parsing, redelivery
 from salestream.plans.inputs import classified_messages, clean_rows, read_table, topic_payloads
-from salestream.settings import RAW_FIELDS
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,5 +46,5 @@ def dedup_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery.drop_redeliveries(clean_rows(spark, tables_dir), messages)
 
 
-__all__ = ["RAW_FIELDS", "clean_sales", "dedup_clean_sales", "duplicate_messages", "parse_messages",
+__all__ = ["clean_sales", "dedup_clean_sales", "duplicate_messages", "parse_messages",
            "reject_counts_per_batch", "reject_quarantine"]

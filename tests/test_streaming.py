@@ -98,3 +98,23 @@ def test_console_report_lines(spark, tables_dir):
     assert sorted(by[(0, "new")]) == ["Lamp", "Pen"]
     assert sorted(by[(1, "top")]) == ["Lamp -> 5", "Mug -> 5", "Pen -> 7"]
     assert len(by[(1, "row")]) == 4 and any(" | null | " in x for x in by[(1, "row")])
+
+
+def test_weekly_stream_equals_batch_form(spark, tables_dir):
+    from salestream.streaming.weekly import read_weekly, start_weekly_job
+    rows = [(0, dict(BASE, Date="2025-01-01", Quantity="1")), (1, dict(BASE, Date="2024-12-20", Quantity="3")),
+            (40, dict(BASE, Date="2025-02-10", Quantity="2")), (41, dict(BASE, Date="2025-01-02", Quantity="4")),
+            (41, dict(BASE, Date="2025-02-01", Quantity="8")), (42, dict(BASE, Product_Name="Pen", Quantity="5"))]
+    write_messages(tables_dir, [(d, json.dumps(r).encode()) for d, r in rows])
+    root = new_run_dir(spark, "weekly")
+    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 1).schema
+    job = SalesStreamJob(f"{root}/unused")
+    clean = job.clean_batch(replay_stream(spark, f"{root}/replay", schema))
+    start_weekly_job(clean, f"{root}/weekly").awaitTermination()
+    got = sorted(tuple(r) for r in read_weekly(spark, f"{root}/weekly").collect())
+    from salestream.plans.inputs import clean_rows
+    from salestream.streaming.weekly import weekly_units_by_batch
+    lagged = weekly_units_by_batch(clean_rows(spark, tables_dir, with_batch=True), 30, lag_batches=1)
+    assert got == sorted(tuple(r) for r in lagged.collect())
+    strict = sorted(tuple(r) for r in streams.weekly_product_units(spark, tables_dir).collect())
+    assert strict != got and len(strict) == len(got) - 1
