@@ -24,16 +24,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salestream.functions.text import row_line
 from salestream.operators import bloom, count_min
 from salestream.operators.cleaning import classify_messages, clean_from_classified
 from salestream.plans.inputs import named_rows
 from salestream.plans.parallelism import spread_narrow
 from salestream.plans.rankings import approx_running_top, render_ranking
-from salestream.settings import CMS_DEPTH, CMS_WIDTH, DISTINCT_RSD, TOP_N
+from salestream.settings import CLEAN_FIELDS, CMS_DEPTH, CMS_WIDTH, DISTINCT_RSD, TOP_N
 from salestream.sources.topic import decode_payload
 
 CELLS_SCHEMA = T.StructType([T.StructField("row_idx", T.IntegerType()), T.StructField("bucket", T.IntegerType()),
@@ -52,21 +53,26 @@ class SalesStreamJob:
     """Stateful per-batch processing of order-line messages under one ``root`` folder.
 
     Tables under ``root``: ``sales_clean``, ``sales_new_products`` and
-    ``sales_stats`` (all partitioned by ``batch_id``), ``state/`` for sketch
-    snapshots and ``checkpoint/`` for source progress. ``hook(step, batch_ids)``
+    ``sales_stats`` and ``sales_distinct_running`` (all partitioned by
+    ``batch_id``), ``state/`` for sketch snapshots and ``checkpoint/`` for source
+    progress. With ``report`` the job also writes ``sales_report`` (batch_id,
+    section, line) for every batch that received messages, and with
+    ``console_rows`` it prints up to that many report lines per micro-batch. ``hook(step, batch_ids)``
     is called after each write step; it exists to test recovery.
     """
 
     def __init__(self, root: str, depth: int = CMS_DEPTH, width: int = CMS_WIDTH, top_n: int = TOP_N,
                  output_format: str = "parquet", output_options: dict[str, str] | None = None,
                  hook: Callable[[str, list[int]], None] | None = None,
-                 seed_names: DataFrame | None = None):
+                 seed_names: DataFrame | None = None, report: bool = False, console_rows: int = 0):
         self.root = root.rstrip("/")
         self.depth, self.width, self.top_n = depth, width, top_n
         self.output_format = output_format
         self.output_options = output_options or {}
         self.hook = hook
         self.seed_names = seed_names
+        self.report = report
+        self.console_rows = console_rows
 
     # ------------------------------------------------------------ locations
     def path(self, name: str) -> str:
@@ -105,71 +111,124 @@ class SalesStreamJob:
             if self.seed_names is not None:
                 words = bloom.build(self.seed_names.select("product_name"))
             candidates = spark.createDataFrame([], CANDIDATES_SCHEMA)
+            sketch = None
         else:
             cells = spark.read.schema(CELLS_SCHEMA).parquet(self.path(f"state/cells/snapshot={snap}"))
             words = spark.read.schema(WORDS_SCHEMA).parquet(self.path(f"state/words/snapshot={snap}"))
             candidates = (spark.read.schema(CANDIDATES_SCHEMA).parquet(self.path("state/candidates"))
                           .filter(F.col("batch_id") <= snap))
-        return snap, cells, words, candidates
+            sketch = spark.read.parquet(self.path(f"state/distinct/snapshot={snap}"))
+        return snap, cells, words, candidates, sketch
 
     # ----------------------------------------------------------- per batch
-    def process(self, clean: DataFrame, epoch_id: int | None = None) -> None:
-        """Process the clean rows of one micro-batch (with ``batch_id``)."""
+    def process(self, clean: DataFrame, epoch_id: int | None = None,
+                report_batches: list[int] | None = None) -> None:
+        """Process the clean rows of one micro-batch (with ``batch_id``).
+
+        ``report_batches`` lists every logical batch that received messages, also
+        those without clean rows; it is used only by the report table.
+        """
         spark = clean.sparkSession
         clean = clean.persist()
         batches = clean.groupBy("batch_id").agg(
             F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx")).persist()
+        units = None
         try:
             # One row per logical batch of this micro-batch: a bounded list.
             batch_ids = sorted(r[0] for r in batches.select("batch_id").collect())
-            if not batch_ids:
+            reported = sorted(set(batch_ids) | set(report_batches or [])) if self.report else []
+            if not batch_ids and not reported:
                 return
             now = F.lit(_utc_now())
-            first = batch_ids[0]
-            snap, prior_cells, prior_words, prior_candidates = self._prior_state(spark, first)
-
-            self._write(clean, "sales_clean")
-            self._step("clean", batch_ids)
+            first = (batch_ids or reported)[0]
+            snap, prior_cells, prior_words, prior_candidates, prior_sketch = self._prior_state(spark, first)
 
             named = named_rows(clean)
             units = (named.groupBy("batch_id", F.col("Product_Name").alias("product_name"))
                      .agg(F.sum(F.col("Quantity_int").cast("long")).alias("qty_sum"))).persist()
             firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("batch_id"))
             sightings = bloom.first_claims(firsts, known=prior_words)
-            self._write(sightings.select("batch_id", "product_name", now.alias("first_seen_at")),
-                        "sales_new_products")
-            self._step("new_products", batch_ids)
-
-            ranked = approx_running_top(units, batches.select("batch_id"), self.top_n, self.depth, self.width,
-                                        prior_cells=prior_cells, prior_candidates=prior_candidates,
-                                        batch_range=(len(batch_ids), batch_ids[0], batch_ids[-1]))
-            text = render_ranking(ranked, "value")
-            stats = (batches.join(text, "batch_id", "left")
-                     .select("batch_id", "unique_products_approx",
-                             F.coalesce("text", F.lit("")).alias("top10_products_approx"),
-                             now.alias("created_at")))
-            self._write(stats, "sales_stats")
-            self._step("stats", batch_ids)
-
-            last = batch_ids[-1]
-            cells = count_min.merge(prior_cells, count_min.build(units, depth=self.depth, width=self.width))
-            cells.write.mode("overwrite").parquet(self.path(f"state/cells/snapshot={last}"))
-            words = bloom.merge(prior_words, bloom.build(units.select("product_name")))
-            words.write.mode("overwrite").parquet(self.path(f"state/words/snapshot={last}"))
-            new_candidates = units.select("product_name", "batch_id").groupBy("product_name").agg(
-                F.min("batch_id").alias("batch_id")).join(prior_candidates.select("product_name"),
-                                                          "product_name", "left_anti")
-            (new_candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.path("state/candidates")))
-            self._step("state", batch_ids)
-            spark.createDataFrame([(last,)], COMMITS_SCHEMA).write.mode("append").parquet(
-                self.path("state/commits"))
-            self._step("commit", batch_ids)
-            units.unpersist()
+
+            if batch_ids:
+                self._write(clean, "sales_clean")
+                self._step("clean", batch_ids)
+                self._write(sightings.select("batch_id", "product_name", now.alias("first_seen_at")),
+                            "sales_new_products")
+                self._step("new_products", batch_ids)
+                ranked = approx_running_top(units, batches.select("batch_id"), self.top_n, self.depth,
+                                            self.width, prior_cells=prior_cells,
+                                            prior_candidates=prior_candidates,
+                                            batch_range=(len(batch_ids), batch_ids[0], batch_ids[-1]))
+                text = render_ranking(ranked, "value")
+                stats = (batches.join(text, "batch_id", "left")
+                         .select("batch_id", "unique_products_approx",
+                                 F.coalesce("text", F.lit("")).alias("top10_products_approx"),
+                                 now.alias("created_at")))
+                self._write(stats, "sales_stats")
+                self._step("stats", batch_ids)
+                running = self._running_distinct(named, batches.select("batch_id"), prior_sketch)
+                self._write(running.select("batch_id", "products_so_far"), "sales_distinct_running")
+
+            if reported:
+                self._report(spark, clean, units, sightings, batches, reported, prior_cells, prior_candidates)
+
+            if batch_ids:
+                last = batch_ids[-1]
+                cells = count_min.merge(prior_cells, count_min.build(units, depth=self.depth, width=self.width))
+                cells.write.mode("overwrite").parquet(self.path(f"state/cells/snapshot={last}"))
+                words = bloom.merge(prior_words, bloom.build(units.select("product_name")))
+                words.write.mode("overwrite").parquet(self.path(f"state/words/snapshot={last}"))
+                (running.filter(F.col("batch_id") == last).select("sketch").write.mode("overwrite")
+                 .parquet(self.path(f"state/distinct/snapshot={last}")))
+                new_candidates = units.select("product_name", "batch_id").groupBy("product_name").agg(
+                    F.min("batch_id").alias("batch_id")).join(prior_candidates.select("product_name"),
+                                                              "product_name", "left_anti")
+                (new_candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(self.path("state/candidates")))
+                self._step("state", batch_ids)
+                spark.createDataFrame([(last,)], COMMITS_SCHEMA).write.mode("append").parquet(
+                    self.path("state/commits"))
+                self._step("commit", batch_ids)
         finally:
+            if units is not None:
+                units.unpersist()
             batches.unpersist()
             clean.unpersist()
 
+    def _running_distinct(self, named: DataFrame, batch_list: DataFrame, prior_sketch: DataFrame | None) -> DataFrame:
+        """(batch_id, sketch, products_so_far): the distinct-name sketch over all batches so far.
+
+        Each batch adds one HLL sketch of its names; earlier batches enter only
+        through the saved sketch, so no batch is read twice.
+        """
+        per_batch = named.groupBy("batch_id").agg(F.hll_sketch_agg("Product_Name").alias("sketch"))
+        rows = batch_list.join(per_batch, "batch_id", "left")
+        if prior_sketch is not None:
+            rows = rows.unionByName(prior_sketch.select(F.lit(None).cast("long").alias("batch_id"), "sketch"))
+        w = Window.orderBy(F.col("batch_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        union = F.hll_union_agg("sketch", True).over(w)
+        return (rows.select("batch_id", union.alias("sketch")).filter(F.col("batch_id").isNotNull())
+                .withColumn("products_so_far", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))))
+
+    def _report(self, spark, clean, units, sightings, batches, reported, prior_cells, prior_candidates) -> None:
+        """Report lines of every reported batch: rows, new products, running top ten, distinct estimate."""
+        every = spark.createDataFrame([(b,) for b in reported], "batch_id long")
+        rows = clean.select("batch_id", F.lit("row").alias("section"),
+                            row_line(*CLEAN_FIELDS).alias("line"))
+        new = sightings.select("batch_id", F.lit("new").alias("section"), F.col("product_name").alias("line"))
+        ranked = approx_running_top(units, every, self.top_n, self.depth, self.width, prior_cells=prior_cells,
+                                    prior_candidates=prior_candidates,
+                                    batch_range=(len(reported), reported[0], reported[-1]))
+        top = ranked.select("batch_id", F.lit("top").alias("section"),
+                            F.concat(F.col("product_name"), F.lit(" -> "), F.col("value").cast("string")).alias("line"))
+        unique = every.join(batches, "batch_id", "left").select(
+            "batch_id", F.lit("unique").alias("section"),
+            F.coalesce(F.col("unique_products_approx"), F.lit(0)).cast("string").alias("line"))
+        lines = rows.unionByName(new).unionByName(top).unionByName(unique)
+        self._write(lines, "sales_report")
+        if self.console_rows:
+            lines.orderBy("batch_id", "section").show(self.console_rows, truncate=False)
+
     # -------------------------------------------------------------- stream
     def clean_batch(self, messages: DataFrame, batch_column: str | None = "batch_id") -> DataFrame:
         """Clean rows of one batch of topic rows, with the logical batch id when it has one.
@@ -190,7 +249,12 @@ class SalesStreamJob:
             clean = self.clean_batch(batch, batch_column)
             if batch_column is None:
                 clean = clean.withColumn("batch_id", F.lit(epoch_id).cast("long"))
-            self.process(clean, epoch_id)
+            reported = None
+            if self.report:
+                # The logical batches of one micro-batch: a short list.
+                reported = ([epoch_id] if batch_column is None else
+                            [r[0] for r in batch.select(batch_column).distinct().collect()])
+            self.process(clean, epoch_id, reported)
 
         writer = messages.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(each)
         writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -118,3 +118,18 @@ def test_weekly_stream_equals_batch_form(spark, tables_dir):
     assert got == sorted(tuple(r) for r in lagged.collect())
     strict = sorted(tuple(r) for r in streams.weekly_product_units(spark, tables_dir).collect())
     assert strict != got and len(strict) == len(got) - 1
+
+
+def test_stream_report_and_running_distinct(spark, tables_dir):
+    write_messages(tables_dir, _messages())
+    root = new_run_dir(spark, "report")
+    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 2).schema
+    job = SalesStreamJob(f"{root}/job", report=True)
+    job.start(replay_stream(spark, f"{root}/replay", schema)).awaitTermination()
+    got = sorted(tuple(r) for r in job.read(spark, "sales_report").select("batch_id", "section", "line").collect())
+    want = sorted(tuple(r) for r in streams.console_report_job(spark, tables_dir).collect())
+    assert got == want
+    running = {r["batch_id"]: r["products_so_far"] for r in job.read(spark, "sales_distinct_running").collect()}
+    batch_form = {r["batch_id"]: r["products_so_far"]
+                  for r in batches.unique_products_running_approx(spark, tables_dir).collect()}
+    assert running == batch_form == {0: 2, 1: 3, 3: 3, 4: 4, 5: 5}
