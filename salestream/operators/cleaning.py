@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salestream.functions.casts import lenient_double, lenient_int, strict_date
 from salestream.operators.parsing import looks_like_object, mentions_order_id, parse_sale_fields
-from salestream.settings import CLEAN_FIELDS
+from salestream.settings import CLEAN_FIELDS, CLEAN_TEXT_FIELDS, CLEAN_TYPED_FIELDS
 
 
 def with_typed_fields(raw: DataFrame) -> DataFrame:
@@ -56,9 +56,20 @@ def clean_columns() -> list[Column]:
     return cols
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once, before any later filter sees it.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their expressions into the condition, so the regex-guarded casts
+    would run again for every kept row. A generator over a one-element array is a
+    boundary filters are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def classify_records(raw: DataFrame) -> DataFrame:
     """Typed rows with ``reason`` (NULL when clean), from rows of the 14 raw fields."""
-    return with_typed_fields(raw).withColumn("reason", field_rejection())
+    return evaluate_once(with_typed_fields(raw).withColumn("reason", field_rejection()))
 
 
 def clean_records(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -67,22 +78,28 @@ def clean_records(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*keep, *clean_columns())
 
 
-def classify_messages(payloads: DataFrame, extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
-    """Every message with its raw fields, typed fields and rejection ``reason``.
+def classify_messages(payloads: DataFrame, extra: tuple[str, ...] = ("timestamp",),
+                      keep_payload: bool = True) -> DataFrame:
+    """Every message with its clean text fields, typed fields and rejection ``reason``.
 
     ``payloads`` has ``partition``, ``offset``, ``payload`` and the ``extra``
     columns. The JSON parse runs only for messages that pass the two text tests;
-    the others are rejected as 'not_object' or 'no_order_id_text'.
+    the others are rejected as 'not_object' or 'no_order_id_text'. Only the
+    columns later steps can use leave this function (the payload only with
+    ``keep_payload``), so the scan reads no more than that.
     """
     p = F.col("payload")
     prefilter = (F.when(p.isNull() | _fails(looks_like_object(p)), F.lit("not_object"))
                  .when(_fails(mentions_order_id(p)), F.lit("no_order_id_text")))
     staged = payloads.withColumn("text_reason", prefilter).withColumn(
         "json_text", F.when(F.col("text_reason").isNull(), p))
-    keep = ("partition", "offset", *extra, "payload", "text_reason")
-    parsed = parse_sale_fields(staged, payload="json_text", keep=keep)
+    payload = ("payload",) if keep_payload else ()
+    parsed = parse_sale_fields(staged, payload="json_text",
+                               keep=("partition", "offset", *extra, *payload, "text_reason"))
     typed = with_typed_fields(parsed)
-    return typed.withColumn("reason", F.coalesce(F.col("text_reason"), field_rejection())).drop("text_reason")
+    reason = F.coalesce(F.col("text_reason"), field_rejection()).alias("reason")
+    return evaluate_once(typed.select("partition", "offset", *extra, *payload, *CLEAN_TEXT_FIELDS,
+                                      *CLEAN_TYPED_FIELDS, reason))
 
 
 def clean_from_classified(classified: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -91,7 +108,8 @@ def clean_from_classified(classified: DataFrame, keep: tuple[str, ...] = ("parti
 
 def clean_sales(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The clean sales table: partition, offset, ``extra`` columns and the 15 clean columns."""
-    return clean_from_classified(classify_messages(payloads, extra=extra), keep=("partition", "offset", *extra))
+    classified = classify_messages(payloads, extra=extra, keep_payload=False)
+    return clean_from_classified(classified, keep=("partition", "offset", *extra))
 
 
 def reject_quarantine(payloads: DataFrame) -> DataFrame:

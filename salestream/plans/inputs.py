@@ -24,15 +24,20 @@ def topic_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_positions(spread_narrow(read_topic_table(spark, table_path(tables_dir, "sale_messages"))))
 
 
-def classified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message with parsed and typed fields, ``reason`` and its daily ``batch_id``."""
-    classified = classify_messages(topic_payloads(spark, tables_dir), extra=("timestamp",))
-    return classified.withColumn("batch_id", day_batch(F.col("timestamp")))
+def classified_messages(spark: SparkSession, tables_dir: str, keep_payload: bool = True) -> DataFrame:
+    """Every message with clean and typed fields, ``reason`` and its daily ``batch_id``."""
+    payloads = topic_payloads(spark, tables_dir).withColumn("batch_id", day_batch(F.col("timestamp")))
+    return classify_messages(payloads, extra=("batch_id",), keep_payload=keep_payload)
 
 
 def clean_rows(spark: SparkSession, tables_dir: str, with_batch: bool = False) -> DataFrame:
     """Clean sales rows of the whole topic (partition, offset, [batch_id,] 15 clean columns)."""
-    classified = classified_messages(spark, tables_dir)
+    payloads = topic_payloads(spark, tables_dir)
+    extra: tuple[str, ...] = ()
+    if with_batch:
+        payloads = payloads.withColumn("batch_id", day_batch(F.col("timestamp")))
+        extra = ("batch_id",)
+    classified = classify_messages(payloads, extra=extra, keep_payload=False)
     keep = ("partition", "offset", "batch_id") if with_batch else ("partition", "offset")
     return clean_from_classified(classified, keep=keep)
 

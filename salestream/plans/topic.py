@@ -28,7 +28,7 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per daily batch and outcome ('clean' or the rejection reason)."""
-    return (classified_messages(spark, tables_dir)
+    return (classified_messages(spark, tables_dir, keep_payload=False)
             .groupBy("batch_id", F.coalesce("reason", F.lit("clean")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

@@ -239,7 +239,7 @@ class SalesStreamJob:
         extra = (batch_column,) if batch_column else ()
         messages = spread_narrow(messages)
         payloads = messages.select("partition", "offset", *extra, decode_payload(F.col("value")).alias("payload"))
-        classified = classify_messages(payloads, extra=extra)
+        classified = classify_messages(payloads, extra=extra, keep_payload=False)
         return clean_from_classified(classified, keep=(*extra, "partition", "offset"))
 
     def start(self, messages: DataFrame, batch_column: str | None = "batch_id", trigger: dict | None = None):
