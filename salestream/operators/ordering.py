@@ -5,6 +5,10 @@ rows 0..n-1 in a total order with range partitioning instead: rows are sorted
 within range partitions, each partition counts its rows, and a row's index is
 the rows in earlier partitions plus its place in its own. Only the per-partition
 counts (one row per partition) are combined in one place.
+
+The tagged rows are checkpointed before counting: the counts and the rows must
+see the same partitions, and two separately planned reads of one shuffle may be
+coalesced differently at run time.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ def global_index(df: DataFrame, *order: Column | str, name: str = "idx") -> Data
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
