@@ -30,8 +30,10 @@ def batch_floors(appear: DataFrame, batches: DataFrame, k: int) -> DataFrame:
     batch; ``batches`` lists every batch that gets a ranking.
     """
     w = Window.partitionBy("batch_id").orderBy(F.desc("value"), "product_name")
-    kth = (appear.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == k)
-           .select("batch_id", F.col("value").alias("_kth")))
+    # "rank <= k" lets Spark keep only the first k rows per batch before the shuffle.
+    top = appear.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    kth = (top.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_min"))
+           .select("batch_id", F.when(F.col("_n") == k, F.col("_min")).alias("_kth")))
     per_batch = batches.select("batch_id").join(kth, "batch_id", "left")
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_batch.select("batch_id", F.coalesce(F.max("_kth").over(running), F.lit(0)).cast("long").alias("floor"))

@@ -82,7 +82,7 @@ def cumulative_arrays(units: DataFrame, batches: DataFrame, depth: int = CMS_DEP
     set by the number of batches and the width, not by the data volume.
     """
     touched = count_min.key_cells(units.select("batch_id", "product_name", "qty_sum"), "product_name", depth, width)
-    parts = touched.select("batch_id", "row_idx", "bucket", F.col("qty_sum").alias("total"))
+    parts = touched.groupBy("batch_id", "row_idx", "bucket").agg(F.sum("qty_sum").alias("total"))
     markers = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_idx"))
     parts = parts.unionByName(markers.select("batch_id", F.col("row_idx").cast("int"),
                                              F.lit(-1).alias("bucket"), F.lit(0).cast("long").alias("total")))
