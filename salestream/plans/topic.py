@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestream.operators import parsing, redelivery
-from salestream.plans.inputs import classified_messages, clean_rows, read_table, topic_payloads
+from salestream.operators.cleaning import classify_messages, clean_from_classified
+from salestream.plans.inputs import classified_messages, clean_rows, table_path, topic_payloads
+from salestream.plans.parallelism import spread_narrow
+from salestream.settings import CLEAN_FIELDS
+from salestream.sources.topic import decode_payload, read_topic_table
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,15 +39,25 @@ def reject_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once: copies, first copy, time span and order id."""
-    messages = read_table(spark, tables_dir, "sale_messages").select("partition", "offset", "timestamp", "value")
-    order_ids = parse_messages(spark, tables_dir).select("partition", "offset", F.col("Order_ID").alias("order_id"))
-    return redelivery.duplicate_payloads(messages, order_ids)
+    raw = spread_narrow(read_topic_table(spark, table_path(tables_dir, "sale_messages")))
+    raw = raw.filter(F.col("value").isNotNull() & (F.length("value") > 0))
+    payloads = raw.select("partition", "offset", "timestamp", redelivery.payload_digest(F.col("value")).alias("digest"),
+                          decode_payload(F.col("value")).alias("payload"))
+    kept = parsing.looks_like_object(F.col("payload")) & parsing.mentions_order_id(F.col("payload"))
+    order_id = F.from_json(F.when(kept, F.col("payload")), parsing.SALE_SCHEMA)["Order_ID"]
+    messages = payloads.select("digest", "timestamp", "partition", "offset", order_id.alias("order_id"))
+    return redelivery.duplicate_payloads(messages)
 
 
 def dedup_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales with byte-identical redeliveries removed (first copy kept)."""
-    messages = read_table(spark, tables_dir, "sale_messages").select("partition", "offset", "timestamp", "value")
-    return redelivery.drop_redeliveries(clean_rows(spark, tables_dir), messages)
+    raw = spread_narrow(read_topic_table(spark, table_path(tables_dir, "sale_messages")))
+    payloads = raw.select("partition", "offset", "timestamp", redelivery.payload_digest(F.col("value")).alias("digest"),
+                          decode_payload(F.col("value")).alias("payload"))
+    classified = classify_messages(payloads, extra=("timestamp", "digest"), keep_payload=False)
+    clean = clean_from_classified(classified, keep=("partition", "offset", "timestamp", "digest"))
+    columns = ["partition", "offset", *CLEAN_FIELDS]
+    return redelivery.first_copies(clean, ["timestamp", *columns]).select(*columns)
 
 
 __all__ = ["clean_sales", "dedup_clean_sales", "duplicate_messages", "parse_messages",
