@@ -8,6 +8,7 @@ from salestream.streaming.workspace import new_run_dir
 from salestream.plans.inputs import table_path
 from salestream.sources.topic import read_topic_table
 
+# A made-up order line for the tests.
 BASE = {"Order_ID": "O1", "Date": "2025-01-05", "Customer_ID": "C1", "Product_Category": "Home",
         "Product_Name": "Lamp", "Quantity": "2", "Unit_Price_INR": "10.50", "Total_Sales_INR": "21.00",
         "Payment_Method": "UPI", "Delivery_Status": "Delivered", "Review_Rating": "5",

@@ -9,6 +9,7 @@ from helpers import model_clean, write_messages
 from model import FIELDS
 from salestream.plans import topic
 
+# A made-up order line for the tests; each case below edits one field of it.
 BASE = {"Order_ID": "O1", "Date": "2025-01-05", "Customer_ID": "C1", "Product_Category": "Home",
         "Product_Name": "Lamp", "Quantity": "2", "Unit_Price_INR": "10.50", "Total_Sales_INR": "21.00",
         "Payment_Method": "UPI", "Delivery_Status": "Delivered", "Review_Rating": "5",
@@ -30,7 +31,8 @@ FIELD_CASES = [
     ("Product_Name", "\tLamp", None), ("Product_Name", "  ", None), ("Product_Name", None, None),
 ]
 
-# Payloads that never become clean rows, with the check that rejects them.
+# Made-up payloads, some deliberately malformed, that never become clean rows,
+# with the check that rejects them.
 MESSAGE_CASES = [
     (b"Order_ID,Date", "not_object"), (b'[{"Order_ID":"a"}]', "not_object"), (b'\t{"Order_ID":"a"}', "not_object"),
     (b'{"order_id":"a"}', "no_order_id_text"), (b'{"x":"Order_ID"}', "order_id_null"),
