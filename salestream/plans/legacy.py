@@ -68,15 +68,25 @@ def catalogue_diff_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_name", F.when(F.col("t").isNull(), "legacy_only").otherwise("topic_only").alias("side"))
 
 
+def sightings_in_range(sightings: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
+    """Stored new-product sightings with a batch id in [first_batch, last_batch]."""
+    return sightings.filter(F.col("batch_id").between(first_batch, last_batch))
+
+
+def latest_stats(stats: DataFrame, tie: str = "doc_id") -> DataFrame:
+    """The statistics row written last: latest created_at instant, ties by larger ``tie``."""
+    return stats.orderBy(F.desc(instant_key(F.col("created_at"))), F.desc(tie)).limit(1)
+
+
 def query_new_products(spark: SparkSession, tables_dir: str, first_batch: int = 0, last_batch: int = 99) -> DataFrame:
     """Stored sightings with a batch id in [first_batch, last_batch], from every launch."""
     rows = read_table(spark, tables_dir, "legacy_new_products")
-    return rows.filter(F.col("batch_id").between(first_batch, last_batch)).select(
+    return sightings_in_range(rows, first_batch, last_batch).select(
         "doc_id", "batch_id", "product_name", "first_seen_at")
 
 
 def query_latest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics row written last (latest instant, ties: larger doc id)."""
     stats = read_table(spark, tables_dir, "legacy_stats")
-    return stats.orderBy(F.desc(instant_key(F.col("created_at"))), F.desc("doc_id")).limit(1).select(
+    return latest_stats(stats).select(
         "doc_id", "batch_id", "unique_products_approx", "top10_products_approx", "created_at")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.money import finite, revenue_sum
@@ -25,18 +25,44 @@ def _revenue():
     return revenue_sum(F.col("Total_Sales_INR_double")).alias("revenue")
 
 
+def filter_clean(clean: DataFrame, predicate: Column) -> DataFrame:
+    """Clean sales rows (a stored table or a plan) that match ``predicate``.
+
+    On a stored Parquet table partitioned by batch, Catalyst pushes the predicate
+    into the scan and prunes batch partitions.
+    """
+    return clean.filter(predicate)
+
+
+def state_month(state: str, start: str, end: str) -> Column:
+    """Orders of one state (exact text) with an order date in [start, end]."""
+    return (F.col("State") == state) & F.col("Order_Date").between(dt.date.fromisoformat(start),
+                                                                    dt.date.fromisoformat(end))
+
+
+def exact_totals(clean: DataFrame, by: dict[str, str] | None = None, top_n: int | None = None) -> DataFrame:
+    """Exact rows, units and revenue of clean sales grouped by ``by`` (output name -> column).
+
+    With ``top_n``, only the groups with the most units are returned (ties by the
+    group columns), which is the exact counterpart of the sketch rankings.
+    """
+    by = by or {"product_name": "Product_Name"}
+    keys = [F.col(src).alias(name) for name, src in by.items()]
+    totals = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), _units(), _revenue())
+    if top_n is not None:
+        totals = totals.orderBy(F.desc("units"), *by.keys()).limit(top_n)
+    return totals
+
+
 def query_clean_sales(spark: SparkSession, tables_dir: str, state: str = "Maharashtra",
                       start: str = "2025-03-01", end: str = "2025-03-31") -> DataFrame:
     """Stored clean sales of one state with an order date in [start, end]."""
-    clean = clean_rows(spark, tables_dir)
-    return clean.filter((F.col("State") == state)
-                        & F.col("Order_Date").between(dt.date.fromisoformat(start), dt.date.fromisoformat(end)))
+    return filter_clean(clean_rows(spark, tables_dir), state_month(state, start, end))
 
 
 def query_exact_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact rows, units and revenue per product name (NULL and "" are groups of their own)."""
-    return (clean_rows(spark, tables_dir).groupBy(F.col("Product_Name").alias("product_name"))
-            .agg(F.count(F.lit(1)).alias("row_count"), _units(), _revenue()))
+    return exact_totals(clean_rows(spark, tables_dir))
 
 
 def daily_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

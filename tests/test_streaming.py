@@ -134,3 +134,19 @@ def test_stream_report_and_running_distinct(spark, tables_dir):
     batch_form = {r["batch_id"]: r["products_so_far"]
                   for r in batches.unique_products_running_approx(spark, tables_dir).collect()}
     assert running == batch_form == {0: 2, 1: 3, 3: 3, 4: 4, 5: 5}
+
+
+def test_queries_on_stored_outputs(spark, tables_dir):
+    from pyspark.sql import functions as F
+    from salestream.plans import legacy, reports
+    write_messages(tables_dir, _messages())
+    job = _run(spark, tables_dir)
+    stored = job.read(spark, "sales_clean")
+    totals = {r["product_name"]: r["units"] for r in reports.exact_totals(stored, top_n=2).collect()}
+    # NULL and "" names are groups of their own; both sold 9 and NULL sorts first.
+    assert totals == {"Vase": 12, None: 9}
+    goa = reports.filter_clean(stored, F.col("State") == "Goa").count()
+    assert goa == stored.count() == 11
+    last = legacy.latest_stats(job.read(spark, "sales_stats"), tie="batch_id").first()
+    assert last["batch_id"] == 5
+    assert legacy.sightings_in_range(job.read(spark, "sales_new_products"), 1, 4).count() == 2
