@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.hashing import hash_position
+from salestream.functions.money import finite
 from salestream.operators import count_min, running_top
 from salestream.plans.inputs import (batch_name_summary, clean_rows, named_rows, reuse, summary_batches,
                                      summary_units)
@@ -198,6 +199,23 @@ def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_by(est, "est_units", TOP_N)
 
 
+def top_products_by_revenue_approx(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The products with the most revenue, estimated from a revenue-weighted Count-Min sketch.
+
+    Weights are each product's finite totals rounded to whole paise, so the sketch
+    keeps exact integer counters; estimates never fall below the true revenue.
+    """
+    clean = named_rows(clean_rows(spark, tables_dir))
+    amount = F.col("Total_Sales_INR_double")
+    paise = F.when(finite(amount), F.round(amount * 100).cast("long"))
+    totals = reuse(clean.groupBy(F.col("Product_Name").alias("product_name"))
+                   .agg(F.coalesce(F.sum(paise), F.lit(0)).alias("paise")))
+    est = count_min.estimate(totals, count_min.build(totals, weight="paise"), out="est_paise")
+    top = top_by(est, "est_paise", n)
+    return top.select("rank", "product_name",
+                      (F.col("est_paise").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("est_revenue"))
+
+
 def count_min_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-Min estimate of cumulative units for every named product."""
     totals = named_totals(spark, tables_dir)

@@ -1,4 +1,6 @@
 import collections
+import decimal
+import math
 import os
 import random
 
@@ -156,3 +158,17 @@ def test_distinct_estimates_close(spark, data_root):
     total = batches.distinct_products_total_approx(spark, d).first()[0]
     true_total = rankings.candidate_products(spark, d).count()
     assert abs(total - true_total) <= 0.15 * true_total
+
+
+def test_revenue_sketch_matches_model(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    paise = collections.defaultdict(int)
+    for (_, _), (b, reason, row) in model_clean(d).items():
+        v = row["Total_Sales_INR_double"] if reason is None else None
+        if reason is None and row["Product_Name"] and v is not None and math.isfinite(v):
+            paise[row["Product_Name"]] += int(decimal.Decimal(repr(v * 100)).quantize(0, decimal.ROUND_HALF_UP))
+    _, est = _cms_model(paise)
+    want = sorted(est.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r["product_name"], r["est_revenue"]) for r in rankings.top_products_by_revenue_approx(spark, d).collect()]
+    assert got == [(p, decimal.Decimal(v) / 100) for p, v in want]
+    assert all(est[p] >= paise[p] for p in paise)
