@@ -73,6 +73,7 @@ class SalesStreamJob:
         self.seed_names = seed_names
         self.report = report
         self.console_rows = console_rows
+        self._committed: set[int] | None = None
 
     # ------------------------------------------------------------ locations
     def path(self, name: str) -> str:
@@ -97,11 +98,15 @@ class SalesStreamJob:
 
     # --------------------------------------------------------------- state
     def _last_snapshot(self, spark: SparkSession, before: int) -> int | None:
-        try:
-            commits = spark.read.schema(COMMITS_SCHEMA).parquet(self.path("state/commits"))
-        except Exception:
-            return None
-        return commits.filter(F.col("snapshot") < before).agg(F.max("snapshot")).first()[0]
+        """Newest committed snapshot below ``before``; the committed ids are read once per job object."""
+        if self._committed is None:
+            try:
+                commits = spark.read.schema(COMMITS_SCHEMA).parquet(self.path("state/commits"))
+                self._committed = {r[0] for r in commits.distinct().collect()}
+            except Exception:
+                self._committed = set()
+        earlier = [c for c in self._committed if c < before]
+        return max(earlier) if earlier else None
 
     def _prior_state(self, spark: SparkSession, before: int):
         snap = self._last_snapshot(spark, before)
@@ -132,7 +137,7 @@ class SalesStreamJob:
         clean = clean.persist()
         batches = clean.groupBy("batch_id").agg(
             F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx")).persist()
-        units = None
+        units = running = None
         try:
             # One row per logical batch of this micro-batch: a bounded list.
             batch_ids = sorted(r[0] for r in batches.select("batch_id").collect())
@@ -166,7 +171,7 @@ class SalesStreamJob:
                                  now.alias("created_at")))
                 self._write(stats, "sales_stats")
                 self._step("stats", batch_ids)
-                running = self._running_distinct(named, batches.select("batch_id"), prior_sketch)
+                running = self._running_distinct(named, batches.select("batch_id"), prior_sketch).persist()
                 self._write(running.select("batch_id", "products_so_far"), "sales_distinct_running")
 
             if reported:
@@ -188,8 +193,11 @@ class SalesStreamJob:
                 self._step("state", batch_ids)
                 spark.createDataFrame([(last,)], COMMITS_SCHEMA).write.mode("append").parquet(
                     self.path("state/commits"))
+                self._committed.add(last)
                 self._step("commit", batch_ids)
         finally:
+            if running is not None:
+                running.unpersist()
             if units is not None:
                 units.unpersist()
             batches.unpersist()
