@@ -134,9 +134,13 @@ class SalesStreamJob:
         those without clean rows; it is used only by the report table.
         """
         spark = clean.sparkSession
+        # A cached plan keeps its partitioning (adaptive execution may not coalesce it),
+        # so small per-batch aggregates are narrowed to the cluster's cores before caching.
+        cores = spark.sparkContext.defaultParallelism
         clean = clean.persist()
         batches = clean.groupBy("batch_id").agg(
-            F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx")).persist()
+            F.approx_count_distinct("Product_Name", DISTINCT_RSD).alias("unique_products_approx")
+        ).coalesce(cores).persist()
         units = running = None
         try:
             # One row per logical batch of this micro-batch: a bounded list.
@@ -150,7 +154,7 @@ class SalesStreamJob:
 
             named = named_rows(clean)
             units = (named.groupBy("batch_id", F.col("Product_Name").alias("product_name"))
-                     .agg(F.sum(F.col("Quantity_int").cast("long")).alias("qty_sum"))).persist()
+                     .agg(F.sum(F.col("Quantity_int").cast("long")).alias("qty_sum"))).coalesce(cores).persist()
             firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("batch_id"))
             sightings = bloom.first_claims(firsts, known=prior_words)
 
@@ -171,7 +175,8 @@ class SalesStreamJob:
                                  now.alias("created_at")))
                 self._write(stats, "sales_stats")
                 self._step("stats", batch_ids)
-                running = self._running_distinct(named, batches.select("batch_id"), prior_sketch).persist()
+                running = self._running_distinct(named, batches.select("batch_id"), prior_sketch).coalesce(
+                    cores).persist()
                 self._write(running.select("batch_id", "products_so_far"), "sales_distinct_running")
 
             if reported:
