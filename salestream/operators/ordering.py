@@ -13,6 +13,7 @@ coalesced differently at run time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,23 @@ def instant_key(text: Column) -> Column:
     return F.struct(seconds.alias("s"), frac.alias("f"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once: a reliable checkpoint when a checkpoint folder is set, else a cache."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def global_index(df: DataFrame, *order: Column | str, name: str = "idx") -> DataFrame:
     """Add ``name`` (bigint): the row's position 0..n-1 in the total order ``order``."""
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))

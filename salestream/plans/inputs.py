@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salestream.functions.batches import day_batch
 from salestream.operators.cleaning import classify_messages, clean_from_classified
+from salestream.operators.ordering import materialize
 from salestream.plans.parallelism import spread_narrow
 from salestream.sources.topic import payload_positions, read_topic_table
 
@@ -49,9 +50,11 @@ def reuse(df: DataFrame) -> DataFrame:
     topic again. The data is written once to the shared checkpoint folder, which
     also cuts the lineage, so a lost executor does not recompute the parse.
     Callers use it only for aggregates whose size is bounded by keys such as
-    (batch, product), never for raw rows.
+    (batch, product), never for raw rows. Without a checkpoint folder the data is
+    cached on executors (memory, then disk) instead: still computed once, but a
+    lost executor recomputes it from the topic.
     """
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def batch_name_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
