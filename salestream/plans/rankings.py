@@ -108,18 +108,11 @@ def cumulative_arrays(units: DataFrame, batches: DataFrame, depth: int = CMS_DEP
     return rows.groupBy("batch_id").agg(F.flatten(F.transform(ordered, lambda e: e["totals"])).alias("totals"))
 
 
-def cell_arrays(cells: DataFrame, width: int = CMS_WIDTH) -> DataFrame:
-    """(batch_id, totals): the dense counters of each batch as one array, row-major."""
-    entries = F.array_sort(F.collect_list(F.struct((F.col("row_idx") * width + F.col("bucket")).alias("cell"),
-                                                   "total")))
-    return cells.groupBy("batch_id").agg(F.transform(entries, lambda e: e["total"]).alias("totals"))
-
-
 def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
                  arrays: DataFrame | None = None) -> DataFrame:
     """``(batch_id, product_name, value)``: estimate of each pair from the sketch at its batch.
 
-    With ``arrays`` (see :func:`cell_arrays`, broadcast by the caller after a size
+    With ``arrays`` (see :func:`cumulative_arrays`, broadcast by the caller after a size
     check) each pair reads its counters map-side; otherwise pairs are joined to the
     counter rows.
     """
