@@ -150,3 +150,18 @@ def test_queries_on_stored_outputs(spark, tables_dir):
     last = legacy.latest_stats(job.read(spark, "sales_stats"), tie="batch_id").first()
     assert last["batch_id"] == 5
     assert legacy.sightings_in_range(job.read(spark, "sales_new_products"), 1, 4).count() == 2
+
+
+def test_epoch_ids_as_batches(spark, tables_dir):
+    write_messages(tables_dir, _messages())
+    root = new_run_dir(spark, "epochs")
+    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 2).schema
+    # Without a batch column each micro-batch (two days here) is one batch, numbered by epoch.
+    messages = replay_stream(spark, f"{root}/replay", schema).drop("batch_id")
+    job = SalesStreamJob(f"{root}/job")
+    job.start(messages, batch_column=None).awaitTermination()
+    stats = {r["batch_id"]: r["top10_products_approx"] for r in job.read(spark, "sales_stats").collect()}
+    assert stats == {0: "Pen:7, Lamp:5, Mug:5", 1: "Pen:7, Mug:6, Lamp:5",
+                     2: "Vase:12, Bowl:7, Pen:7, Lamp:6, Mug:6"}
+    new = sorted((r["batch_id"], r["product_name"]) for r in job.read(spark, "sales_new_products").collect())
+    assert new == [(0, "Lamp"), (0, "Mug"), (0, "Pen"), (2, "Bowl"), (2, "Vase")]
