@@ -85,12 +85,12 @@ class SalesStreamJob:
 
     # ------------------------------------------------------------- outputs
     def _write(self, df: DataFrame, table: str) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
         if self.output_format == "parquet":
-            writer.parquet(self.path(table))
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(self.path(table)))
         else:
-            writer.format(self.output_format).options(**self.output_options).option(
-                "collection", table).mode("append").save()
+            (df.write.format(self.output_format).options(**self.output_options).option("collection", table)
+             .mode("append").save())
 
     def _step(self, name: str, batch_ids: list[int]) -> None:
         if self.hook is not None:
