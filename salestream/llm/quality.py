@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salestream.llm.flat_text import map_texts
 from salestream.llm.quality_net import ByteConvNet, score, train
+from salestream.llm.sampling import smallest_hashes
 
 KEEP_FROM = 0.3
 
@@ -20,7 +21,7 @@ def fit_quality(examples: DataFrame, max_examples: int = 2000, max_bytes: int =
     hashes, so it is the same on every run. Without examples every text scores the same.
     """
     usable = examples.where(F.col("label").isNotNull() & (F.octet_length("text") <= max_bytes))
-    rows = usable.orderBy(F.xxhash64("text"), "text", "label").limit(max_examples).select("text", "label").collect()
+    rows = smallest_hashes(usable.select("text", "label"), "text", max_examples).collect()
     return train([r.text.encode() for r in rows], np.array([r.label for r in rows]))
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestream.llm import boilerplate, decontamination, fingerprints, packing, quality
+from salestream.llm.hidden_markov import score_texts
 from salestream.llm.language_model import fit_languages, predict_language
 from salestream.llm.page_text import extract_pages
+from salestream.llm.repeats import remove_repeats
 from salestream.llm.vectors import link_vectors
 
 
@@ -80,3 +82,15 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its number of near copies and the smallest vec_id of their group, which is the one kept."""
     found = link_vectors(table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def repeat_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stood earlier in the corpus, and a digest of what is left."""
+    rest = remove_repeats(table(spark, tables_dir, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by single words and by a hidden Markov model."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(remainder(5) == 1, F.lit(False)))
+    return score_texts(docs, "held_out", ["doc_id"])

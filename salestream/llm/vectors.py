@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestream.llm.components import connected_components, spanning_links
+from salestream.llm.sampling import smallest_hashes
 from salestream.llm.staging import staged
 
 CODES = 16
@@ -107,7 +108,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", column: str = "embe
     rows = staged(rows.mapInArrow(packed, "vec_id bigint, vector binary"), "vectors")
     nodes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"))
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    examples = nodes.orderBy(F.xxhash64("vector"), "vector").limit(sample).select("vector").collect()
+    examples = smallest_hashes(nodes.select("vector"), "vector", sample).collect()
     by_size: dict[int, list[bytes]] = {}
     for r in examples:
         by_size.setdefault(len(r.vector), []).append(bytes(r.vector))
