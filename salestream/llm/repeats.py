@@ -29,11 +29,11 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 @cache
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE ** i and BASE ** -i modulo 2 ** 64."""
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """BASE ** i and BASE ** -i modulo 2 ** 64, as far as a chunk reaches."""
     out = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(n, base, np.uint64)
+        steps = np.full(CHUNK + 2 * LENGTH, base, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
     return out[0], out[1]
@@ -43,13 +43,12 @@ BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class PrefixHashes:
-    """Polynomial hashes of all prefixes of a byte array, from which that of any substring follows."""
+    """Polynomial hashes of all prefixes of a chunk, from which that of any substring follows."""
 
     def __init__(self, data: np.ndarray):
-        size = max(CHUNK + 2 * LENGTH, len(data))
-        self.up, self.down = powers(size + 1)
+        up, self.down = powers()
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTES[data] * self.up[:len(data)], out=self.sums[1:])
+        np.cumsum(BYTES[data] * up[:len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.down[start]
@@ -127,57 +126,77 @@ def file_segments(texts: DataFrame) -> DataFrame:
 
 
 def cut_segments(texts: DataFrame) -> DataFrame:
-    """The bytes of the segments that ``texts`` lists in its columns words and places."""
+    """The bytes of the segments that ``texts`` lists in its columns words, places and crowded.
+
+    A crowded segment comes as its single windows, each filed under its own hash.
+    """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 own = part.column("places")
-                place = own.flatten().to_numpy()
+                place, word = own.flatten().to_numpy(), part.column("words").flatten().to_numpy()
                 row = np.repeat(np.arange(part.num_rows), own.value_lengths().to_numpy())
+                crowded = part.column("crowded").flatten().to_numpy(zero_copy_only=False)
+                split = np.repeat(np.flatnonzero(crowded), place[crowded] & 127)
+                step = np.arange(len(split)) - np.searchsorted(split, split)
+                single = places((place[split] >> 23) + step, 1, place[split] >> 7 & 65535)
+                row, place = np.append(row[~crowded], row[split]), np.append(place[~crowded], single)
                 texts, start, size = utf8_list(part.column("text")), place >> 23, (place & 127) + LENGTH - 1
                 pieces = [texts[r][a:a + n] for r, a, n in zip(row.tolist(), start.tolist(), size.tolist())]
+                hashes = window_hashes(np.frombuffer(b"".join(pieces[len(pieces) - len(split):]), np.uint8))[::LENGTH]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("words").flatten(), part.column("doc").take(pa.array(row)), pa.array(place),
-                     pa.array(pieces, pa.binary())], names=["word", "doc", "place", "piece"])
+                    [pa.array(np.append(word[~crowded], hashes.view(np.int64))), part.column("doc").take(pa.array(row)),
+                     pa.array(place), pa.array(pieces, pa.binary())], names=["word", "doc", "place", "piece"])
     return texts.mapInArrow(batches, "word bigint, doc bigint, place bigint, piece binary")
 
 
+def window_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the LENGTH bytes from each position that has so many."""
+    parts = [PrefixHashes(data[low:low + CHUNK + LENGTH - 1]).all_of(LENGTH)
+             for low in range(0, len(data) - LENGTH + 1, CHUNK)]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
 def repeated_windows(doc: np.ndarray, place: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Runs of windows that also stand in an earlier piece: (piece, new place)."""
     data, starts, lengths = joined(pieces, 1)
-    counts = lengths - LENGTH + 1
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    at = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    suffix = starts[piece] + at
+    hashes = window_hashes(data)
+    inside = np.ones(len(hashes), bool)
+    for gap in range(LENGTH):  # windows that begin so far before the end of a piece, or on it, leave it
+        ends = starts + lengths - gap
+        inside[ends[ends < len(inside)]] = False
+    inside[0] = False
+    suffix = np.flatnonzero(inside)
+    suffix = suffix[np.argsort(hashes[suffix], kind="stable")]
+    equal = np.diff(hashes[suffix]) == 0
+    suffix = suffix[np.append(equal, False) | np.append(False, equal)]  # only those with a twin
+    piece = np.searchsorted(starts, suffix, "right") - 1
     order = np.lexsort((place, doc))
-    changed = (np.diff(doc[order]) != 0) | (np.diff(place[order]) != 0)
     rank = np.empty(len(order), np.int64)
-    rank[order] = np.append(0, np.cumsum(changed))
-    hashes = PrefixHashes(data).of(suffix, suffix + LENGTH)
-    ranked = np.lexsort((rank[piece], hashes))
-    new = np.append(True, np.diff(hashes[ranked]) != 0)
-    first = ranked[np.maximum.accumulate(np.where(new, np.arange(len(ranked)), 0))]
-    later = rank[piece[ranked]] != rank[piece[first]]
-    ranked, first = ranked[later], first[later]
+    rank[order] = np.append(0, np.cumsum((np.diff(doc[order]) != 0) | (np.diff(place[order]) != 0)))
+    by_rank = np.lexsort((rank[piece], hashes[suffix]))
+    suffix, piece = suffix[by_rank], piece[by_rank]
+    new = np.append(True, np.diff(hashes[suffix]) != 0)[:len(suffix)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(suffix)), 0))
+    later = np.flatnonzero(rank[piece] != rank[piece[first]])
     windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
-    same = [(windows[suffix[ranked[i:i + 50_000]]] == windows[suffix[first[i:i + 50_000]]]).all(axis=1)
-            for i in range(0, len(ranked), 50_000)]
-    repeated = np.zeros(len(piece), bool)
-    repeated[ranked[np.concatenate(same)] if same else ranked] = True
-    found = np.flatnonzero(repeated)
-    edge = np.append(True, (np.diff(found) > 1) | (np.diff(piece[found]) > 0)) if len(found) else np.zeros(0, bool)
-    begin = np.flatnonzero(edge)
+    same = [(windows[suffix[part]] == windows[suffix[first[part]]]).all(axis=1)
+            for part in np.array_split(later, len(later) // 50_000 + 1)]
+    found = np.sort(suffix[later[np.concatenate(same)]])
+    begin = np.flatnonzero(np.append(True, np.diff(found) > 1)[:len(found)])
     count = np.diff(np.append(begin, len(found)))
-    own = piece[found[begin]]
-    return own, places((place[own] >> 23) + at[found[begin]], count, place[own] >> 7 & 65535)
+    own = np.searchsorted(starts, found[begin], "right") - 1
+    return own, places((place[own] >> 23) + found[begin] - starts[own], count, place[own] >> 7 & 65535)
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket: int = 5000,
+                   crowd: int = 50_000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row; kept holds the bytes that stay, perhaps cut inside a character.
 
     Documents are ordered by doc_id, those without one last. Rows with equal doc_id and text are
-    one document and get one result. Null counts as empty.
+    one document and get one result. Null counts as empty. Segments are sorted in tasks of about
+    ``bucket``; those of an anchor with more than ``crowd`` are first taken apart into windows.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *row_key(doc_id, text))
     filed = file_segments(texts.where(F.octet_length("text") >= LENGTH)).repartition("word")
@@ -189,8 +208,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     key = F.shiftrightunsigned("place", 7).bitwiseAND(F.lit(65535).cast("bigint")).alias("text_key")
     open_ones = found.where("NOT repeat")
     buckets = max(1, open_ones.count() // bucket)
-    listed = open_ones.groupBy("doc", key).agg(F.collect_list(F.struct("word", "place")).alias("own"))
-    listed = listed.select("doc", "text_key", F.col("own.word").alias("words"), F.col("own.place").alias("places"))
+    crowds = open_ones.groupBy("word").count().where(F.col("count") > crowd).select("word", F.lit(True).alias("crowded"))
+    own = F.struct("word", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    listed = open_ones.join(crowds, "word", "left").groupBy("doc", key).agg(F.collect_list(own).alias("own"))
+    listed = listed.select("doc", "text_key", F.col("own.word").alias("words"), F.col("own.place").alias("places"),
+                           F.col("own.crowded").alias("crowded"))
     pieces = cut_segments(texts.drop("id").join(listed, ["doc", "text_key"]))
 
     def sort(own: pa.Table) -> pa.Table:

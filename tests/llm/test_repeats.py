@@ -22,8 +22,8 @@ def rows(frame):
     return sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in frame.collect())
 
 
-@pytest.mark.parametrize("bucket", [20_000, 50])
-def test_matches_the_plain_definition(spark, small_docs, bucket):
+@pytest.mark.parametrize("bucket, crowd", [(5000, 50_000), (50, 3)])
+def test_matches_the_plain_definition(spark, small_docs, bucket, crowd):
     """Next to the table, texts made up for the test: passages in new surroundings, periods, and lengths around 100."""
     base = "".join(f"passage number {i}, " for i in range(60))
     own = ["x" * 350, "ab" * 99, "é" * 120, base, "new start " + base[150:420] + " new end", base[300:400], base[300:399],
@@ -32,7 +32,7 @@ def test_matches_the_plain_definition(spark, small_docs, bucket):
     docs = small_docs.select("doc_id", "text").where("length(text) < 20000").unionByName(made)
     want = plain(sorted(((r.doc_id, r.text) for r in docs.collect()), key=lambda r: r[0]))
     assert sum(r[2] > 0 for r in want) > 10
-    assert rows(remove_repeats(docs, bucket=bucket)) == want
+    assert rows(remove_repeats(docs, bucket=bucket, crowd=crowd)) == want
 
 
 def test_chunk_edges_hide_nothing(spark):
