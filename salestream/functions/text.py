@@ -44,5 +44,5 @@ def split_top_text(text: Column) -> Column:
     marked = F.regexp_replace(text, r"(:[0-9]+), ", "$1\u0000")
     parts = F.filter(F.split(marked, "\u0000"), lambda s: s != "")
     return F.transform(parts, lambda e: F.struct(
-        F.regexp_extract(e, r"^(.*):([0-9]+)$", 1).alias("product_name"),
-        F.regexp_extract(e, r"^(.*):([0-9]+)$", 2).cast("long").alias("units")))
+        F.regexp_extract(e, r"(?s)^(.*):([0-9]+)$", 1).alias("product_name"),
+        F.regexp_extract(e, r"(?s)^(.*):([0-9]+)$", 2).cast("long").alias("units")))

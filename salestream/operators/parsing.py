@@ -4,7 +4,7 @@ Two cheap text tests run before any JSON parsing: the payload, with surrounding
 spaces removed, must start with ``{`` and must contain the quoted key
 ``"Order_ID"``. Kept payloads are parsed with a fixed schema of 14 strings, so
 missing keys give NULL, unknown keys are ignored and JSON numbers keep their
-text. A payload that is not a complete object gives NULL in every field.
+text. A payload that is not exactly one complete object gives NULL in every field.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from salestream.settings import RAW_FIELDS
 
+# A bare number as the value of one of the 14 keys.
+BARE_NUMBER = r'([{,]\s*"(?:' + "|".join(RAW_FIELDS) + r')"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+
 SALE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_FIELDS])
 
 
@@ -35,7 +38,12 @@ def parse_sale_fields(df: DataFrame, payload: str = "payload", keep: tuple[str,
     than by field references, which Catalyst would copy into every later
     predicate and so parse the same text several times.
     """
-    parsed = F.from_json(F.col(payload), SALE_SCHEMA, {"mode": "PERMISSIVE"})
+    quoted = F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')
+    # Between brackets, text after the object or a second object is an error or a second element.
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_SCHEMA),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = F.col(payload).rlike(r"\}\s*\z")
+    parsed = F.get(F.get(F.filter(F.array(found), lambda x: whole & (F.size(x) == 1)), F.lit(0)), F.lit(0))
     null_sale = F.struct(*[F.lit(None).cast("string").alias(n) for n in RAW_FIELDS])
     return df.select(*keep, F.inline(F.array(F.coalesce(parsed, null_sale))))
 

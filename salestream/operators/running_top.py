@@ -13,8 +13,9 @@ that never drops a true top-k entry:
 * a product's value at ``b`` is at most its final value.
 
 So a pair ``(p, b)`` can be in the top k only if ``final(p) >= L*(b)``. Only those
-pairs get a value and a rank. The per-batch bound table has one row per batch, so
-it is broadcast for the range join that generates the pairs.
+pairs get a value and a rank. ``L*`` never falls, so a product qualifies for one
+unbroken range of batches that begins with its first, or for none; most products are
+out after a look at the bound of their first batch.
 """
 
 from __future__ import annotations
@@ -44,9 +45,12 @@ def candidate_pairs(products: DataFrame, floors: DataFrame) -> DataFrame:
 
     ``products`` has product_name, first_batch and final value ``final``.
     """
-    f = F.broadcast(floors.select(F.col("batch_id").alias("_b"), F.col("floor").alias("_floor")))
-    cond = (F.col("_b") >= F.col("first_batch")) & (F.col("_floor") <= F.col("final"))
-    return products.join(f, cond, "inner").select(F.col("_b").alias("batch_id"), "product_name")
+    bounds = floors.select(F.col("batch_id").alias("first_batch"), F.col("floor").alias("_floor"))
+    able = products.join(bounds, "first_batch").filter(F.col("_floor") <= F.col("final"))
+    every = floors.agg(F.array_sort(F.collect_list(F.struct("batch_id", "floor")))).scalar()  # one entry per batch
+    reach = F.filter("_every", lambda b: (b.batch_id >= F.col("first_batch")) & (b.floor <= F.col("final")))
+    spread = able.withColumn("_every", every).select(F.explode(reach).alias("_b"), "product_name")
+    return spread.select("_b.batch_id", "product_name")
 
 
 def rank_top(values: DataFrame, k: int, value: str = "value") -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salestream.plans.inputs import clean_rows
+from salestream.plans.inputs import clean_rows, reuse
+from salestream.settings import BATCH_ORIGIN
 
 
 def category_daily_series(clean: DataFrame) -> DataFrame:
@@ -27,6 +28,15 @@ def category_daily_series(clean: DataFrame) -> DataFrame:
         "category", "order_date", F.coalesce("units", F.lit(0)).cast("long").alias("units"))
 
 
+def arrived_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units by category text, order date and arrival, without orders dated after the last arrival day."""
+    clean = clean_rows(spark, tables_dir, with_batch=True)
+    sums = reuse(clean.groupBy("Product_Category", "Order_Date", "batch_id").agg(
+        F.sum(F.col("Quantity_int").cast("long")).alias("Quantity_int")))
+    last = F.date_add(F.lit(BATCH_ORIGIN).cast("date"), F.max("batch_id").cast("int"))
+    return sums.filter(F.col("Order_Date") <= sums.agg(last).scalar())
+
+
 def seasonal_forecast(series: DataFrame, horizon: int = 14, level_days: int = 28,
                       season_weeks: int = 8) -> DataFrame:
     """(category, forecast_date, units_forecast) for ``horizon`` days after each category's last day."""
@@ -49,13 +59,13 @@ def seasonal_forecast(series: DataFrame, horizon: int = 14, level_days: int = 28
 
 def daily_units_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
     """Forecast of daily units per category for the ``horizon`` days after the history ends."""
-    series = category_daily_series(clean_rows(spark, tables_dir))
+    series = category_daily_series(arrived_orders(spark, tables_dir))
     return seasonal_forecast(series, horizon=horizon)
 
 
 def holdout_error(spark: SparkSession, tables_dir: str, holdout: int = 14) -> DataFrame:
     """Mean absolute error per category on the last ``holdout`` days, against a last-value baseline."""
-    series = category_daily_series(clean_rows(spark, tables_dir))
+    series = category_daily_series(arrived_orders(spark, tables_dir))
     last = series.groupBy("category").agg(F.max("order_date").alias("last_day"))
     marked = series.join(last, "category").withColumn("age", F.datediff("last_day", "order_date"))
     train = marked.filter(F.col("age") >= holdout).select("category", "order_date", "units")

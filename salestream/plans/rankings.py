@@ -29,106 +29,69 @@ def top_by(df: DataFrame, value: str, n: int) -> DataFrame:
 def exact_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N) -> DataFrame:
     """Exact top k by cumulative units after every batch in ``batches``.
 
-    ``units`` has (batch_id, product_name, qty_sum) per batch.
+    ``units`` has (batch_id, product_name, qty_sum) per batch. A product's value holds until it sells again.
     """
     by_product = Window.partitionBy("product_name").orderBy("batch_id")
-    steps = units.select(
-        "batch_id", "product_name",
-        F.sum("qty_sum").over(by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
-        F.lead("batch_id").over(by_product).alias("next_batch"))
-    steps = reuse(steps)
-    floors = running_top.batch_floors(steps.select("batch_id", "product_name", "value"), batches, k)
+    so_far = by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = reuse(units.select("batch_id", "product_name", F.sum("qty_sum").over(so_far).alias("value")))
+    floors = reuse(running_top.batch_floors(steps, batches, k))
     products = steps.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"),
                                                  F.max("value").alias("final"))
-    pairs = running_top.candidate_pairs(products, floors)
-    s = steps.select("product_name", F.col("batch_id").alias("_from"), F.col("next_batch").alias("_to"), "value")
-    cond = (F.col("batch_id") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("batch_id") < F.col("_to")))
-    values = pairs.join(s, "product_name").filter(cond).select("batch_id", "product_name", "value")
+    pairs = running_top.candidate_pairs(products, floors).join(steps, ["batch_id", "product_name"], "left")
+    values = pairs.withColumn("value", F.last("value", ignorenulls=True).over(so_far))
     return running_top.rank_top(values, k)
 
 
-def cumulative_cells(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPTH,
-                     width: int = CMS_WIDTH, prior_cells: DataFrame | None = None) -> DataFrame:
-    """Counters of the sketch over batches <= b, for every b in ``batches``.
-
-    ``prior_cells`` are counters accumulated before the first of ``batches``.
-    Dense: batches x depth x width rows, a bound set by the number of batches and
-    the sketch shape, never by the data volume. One shuffle, by counter: the
-    per-batch sums and the running sums both reuse that partitioning.
-    """
-    touched = count_min.key_cells(units.select("batch_id", "product_name", "qty_sum"), "product_name", depth, width)
-    touched = touched.select("batch_id", "row_idx", "bucket", F.col("qty_sum").alias("total"))
-    zeros = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth * width - 1))).alias("cell"))
-    zeros = zeros.select("batch_id", (F.col("cell") / width).cast("int").alias("row_idx"),
-                         (F.col("cell") % width).cast("int").alias("bucket"), F.lit(0).cast("long").alias("total"))
-    both = touched.unionByName(zeros).repartition("row_idx", "bucket")
-    per_batch = both.groupBy("row_idx", "bucket", "batch_id").agg(F.sum("total").alias("total"))
-    w = (Window.partitionBy("row_idx", "bucket").orderBy("batch_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_batch.select("batch_id", "row_idx", "bucket", F.sum("total").over(w).cast("long").alias("total"))
-    if prior_cells is None:
-        return running
-    base = F.broadcast(prior_cells.select("row_idx", "bucket", F.col("total").alias("_base")))
-    return running.join(base, ["row_idx", "bucket"], "left").select(
-        "batch_id", "row_idx", "bucket", (F.col("total") + F.coalesce(F.col("_base"), F.lit(0))).alias("total"))
+# Neighbouring counters of a sketch row whose running sums one task takes.
+SLICE = 100
 
 
 def cumulative_arrays(units: DataFrame, batches: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
                       prior_cells: DataFrame | None = None, first_batch: int | None = None) -> DataFrame:
     """(batch_id, totals): the counters over batches <= b as one row-major array per batch.
 
-    Increments are grouped by sketch row (``depth`` groups); each group turns its
-    sparse increments into a batches x width matrix and takes running sums down
-    the batches with numpy. A group holds one sketch row over the batches, a size
-    set by the number of batches and the width, not by the data volume.
+    Increments are grouped by slices of SLICE counters; each group turns its
+    sparse increments into a batches x SLICE matrix and takes running sums down
+    the batches with numpy. Its size is set by the number of batches, not by the
+    data volume.
     """
+    slices = -(-width // SLICE)
+    slice_of = (F.col("row_idx") * slices + F.floor(F.col("bucket") / SLICE)).cast("int").alias("slice")
+    inside = (F.col("bucket") % SLICE).cast("int").alias("place")
     touched = count_min.key_cells(units.select("batch_id", "product_name", "qty_sum"), "product_name", depth, width)
-    parts = touched.groupBy("batch_id", "row_idx", "bucket").agg(F.sum("qty_sum").alias("total"))
-    markers = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_idx"))
-    parts = parts.unionByName(markers.select("batch_id", F.col("row_idx").cast("int"),
-                                             F.lit(-1).alias("bucket"), F.lit(0).cast("long").alias("total")))
+    parts = touched.groupBy("batch_id", slice_of, inside).agg(F.sum("qty_sum").alias("total"))
+    markers = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(depth * slices - 1))).alias("slice"),
+                             F.lit(0).alias("place"), F.lit(0).cast("long").alias("total"))
+    parts = parts.unionByName(markers)
     if prior_cells is not None:
-        parts = parts.unionByName(prior_cells.select(F.lit(first_batch).cast("long").alias("batch_id"),
-                                                     "row_idx", "bucket", "total"))
+        parts = parts.unionByName(prior_cells.select(F.lit(first_batch).cast("long").alias("batch_id"), slice_of, inside,
+                                                     "total"))
 
     def running(pdf):
         import numpy as np
         import pandas as pd
 
         ids = np.sort(pdf["batch_id"].unique())
-        real = pdf[pdf["bucket"] >= 0]
-        matrix = np.zeros((len(ids), width), dtype=np.int64)
-        np.add.at(matrix, (np.searchsorted(ids, real["batch_id"].to_numpy()), real["bucket"].to_numpy()),
-                  real["total"].to_numpy())
-        matrix = matrix.cumsum(axis=0)
-        return pd.DataFrame({"batch_id": ids, "row_idx": int(pdf["row_idx"].iloc[0]), "totals": list(matrix)})
-
-    rows = parts.groupBy("row_idx").applyInPandas(running, "batch_id long, row_idx int, totals array<long>")
-    ordered = F.array_sort(F.collect_list(F.struct("row_idx", "totals")))
+        number = int(pdf["slice"].iloc[0])
+        matrix = np.zeros((len(ids), min(SLICE, width - number % slices * SLICE)), dtype=np.int64)
+        np.add.at(matrix, (np.searchsorted(ids, pdf["batch_id"].to_numpy()), pdf["place"].to_numpy()),
+                  pdf["total"].to_numpy())
+        return pd.DataFrame({"batch_id": ids, "slice": number, "totals": list(matrix.cumsum(axis=0))})
+
+    rows = parts.groupBy("slice").applyInPandas(running, "batch_id long, slice int, totals array<long>")
+    ordered = F.array_sort(F.collect_list(F.struct("slice", "totals")))
     return rows.groupBy("batch_id").agg(F.flatten(F.transform(ordered, lambda e: e["totals"])).alias("totals"))
 
 
-def estimates_at(pairs: DataFrame, cells: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
-                 arrays: DataFrame | None = None) -> DataFrame:
+def estimates_at(pairs: DataFrame, arrays: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
     """``(batch_id, product_name, value)``: estimate of each pair from the sketch at its batch.
 
-    With ``arrays`` (see :func:`cumulative_arrays`, broadcast by the caller after a size
-    check) each pair reads its counters map-side; otherwise pairs are joined to the
-    counter rows.
+    ``arrays`` holds the counters of each batch (see :func:`cumulative_arrays`).
     """
-    if arrays is not None:
-        reads = [F.element_at("totals", (F.lit(i * width + 1) + hash_position(F.col("product_name"), i, width))
-                              .cast("int")) for i in range(depth)]
-        return pairs.join(arrays, "batch_id").select("batch_id", "product_name",
-                                                     F.least(*reads).cast("long").alias("value"))
-    probes = count_min.key_cells(pairs, "product_name", depth, width)
-    joined = probes.join(cells, ["batch_id", "row_idx", "bucket"], "left")
-    return joined.groupBy("batch_id", "product_name").agg(
-        F.min(F.coalesce(F.col("total"), F.lit(0))).cast("long").alias("value"))
-
-
-# Largest per-batch counter arrays (batches x depth x width x 8 bytes) that are broadcast.
-MAX_BROADCAST_SKETCH_BYTES = 256 * 1024 * 1024
+    reads = [F.element_at("totals", (F.lit(i * width + 1) + hash_position(F.col("product_name"), i, width))
+                          .cast("int")) for i in range(depth)]
+    return pairs.join(arrays, "batch_id").select("batch_id", "product_name",
+                                                 F.least(*reads).cast("long").alias("value"))
 
 
 def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, depth: int = CMS_DEPTH,
@@ -149,23 +112,19 @@ def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, dep
     if not stats["n"]:
         return units.sparkSession.createDataFrame(
             [], "batch_id long, rank int, product_name string, value long")
-    arrays = cells = None
-    if stats["n"] * depth * width * 8 <= MAX_BROADCAST_SKETCH_BYTES:
-        arrays = F.broadcast(reuse(cumulative_arrays(units, batches, depth, width, prior_cells, stats["lo"])))
-    else:
-        cells = reuse(cumulative_cells(units, batches, depth, width, prior_cells))
-    appear = estimates_at(units.select("batch_id", "product_name"), cells, depth, width, arrays)
-    floors = running_top.batch_floors(appear, batches, k)
+    arrays = reuse(cumulative_arrays(units, batches, depth, width, prior_cells, stats["lo"]))
+    appear = estimates_at(units.select("batch_id", "product_name"), arrays, depth, width)
+    floors = reuse(running_top.batch_floors(appear, batches, k))
     firsts = units.groupBy("product_name").agg(F.min("batch_id").alias("first_batch"))
     if prior_candidates is not None:
         carried = prior_candidates.select("product_name").withColumn("first_batch", F.lit(stats["lo"]).cast("long"))
         firsts = firsts.unionByName(carried).groupBy("product_name").agg(F.min("first_batch").alias("first_batch"))
     final_pairs = firsts.select(F.lit(stats["hi"]).cast("long").alias("batch_id"), "product_name")
-    final_est = estimates_at(final_pairs, cells, depth, width, arrays).select(
+    final_est = estimates_at(final_pairs, arrays, depth, width).select(
         "product_name", F.col("value").alias("final"))
     products = firsts.join(final_est, "product_name")
     pairs = running_top.candidate_pairs(products, floors)
-    values = estimates_at(pairs, cells, depth, width, arrays)
+    values = estimates_at(pairs, arrays, depth, width)
     return running_top.rank_top(values, k)
 
 
@@ -192,15 +151,20 @@ def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_by(est, "est_units", TOP_N)
 
 
+# Rupees on one order line that no sale reaches.
+MAX_TOTAL = 1e12
+
+
 def top_products_by_revenue_approx(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The products with the most revenue, estimated from a revenue-weighted Count-Min sketch.
 
     Weights are each product's finite totals rounded to whole paise, so the sketch
-    keeps exact integer counters; estimates never fall below the true revenue.
+    keeps exact integer counters; estimates never fall below the true revenue. A total
+    of MAX_TOTAL or more is an input error and has no weight.
     """
     clean = named_rows(clean_rows(spark, tables_dir))
     amount = F.col("Total_Sales_INR_double")
-    paise = F.when(finite(amount), F.round(amount * 100).cast("long"))
+    paise = F.when(finite(amount) & (F.abs(amount) < MAX_TOTAL), F.round(amount * 100).cast("long"))
     totals = reuse(clean.groupBy(F.col("Product_Name").alias("product_name"))
                    .agg(F.coalesce(F.sum(paise), F.lit(0)).alias("paise")))
     est = count_min.estimate(totals, count_min.build(totals, weight="paise"), out="est_paise")

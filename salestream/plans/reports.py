@@ -85,7 +85,7 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_rows(spark, tables_dir)
     per = clean.groupBy(F.col("Payment_Method").alias("payment_method")).agg(
         F.count_distinct("Order_ID").alias("orders"), F.count(F.lit(1)).alias("row_count"), _revenue())
-    total = per.agg(F.sum("revenue")).scalar()
+    total = F.try_sum("revenue").over(Window.partitionBy())  # over one row for each payment method
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return per.withColumn("revenue_share", share)
 

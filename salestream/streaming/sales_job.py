@@ -36,6 +36,7 @@ from salestream.plans.parallelism import spread_narrow
 from salestream.plans.rankings import approx_running_top, render_ranking
 from salestream.settings import CLEAN_FIELDS, CMS_DEPTH, CMS_WIDTH, DISTINCT_RSD, TOP_N
 from salestream.sources.topic import decode_payload
+from salestream.streaming.workspace import exists
 
 CELLS_SCHEMA = T.StructType([T.StructField("row_idx", T.IntegerType()), T.StructField("bucket", T.IntegerType()),
                              T.StructField("total", T.LongType())])
@@ -98,13 +99,15 @@ class SalesStreamJob:
 
     # --------------------------------------------------------------- state
     def _last_snapshot(self, spark: SparkSession, before: int) -> int | None:
-        """Newest committed snapshot below ``before``; the committed ids are read once per job object."""
+        """Newest committed snapshot below ``before``; the committed ids are read once per job object.
+
+        Only a missing folder means that nothing was committed; a failed read stops the job.
+        """
         if self._committed is None:
-            try:
+            self._committed = set()
+            if exists(spark, self.path("state/commits")):
                 commits = spark.read.schema(COMMITS_SCHEMA).parquet(self.path("state/commits"))
                 self._committed = {r[0] for r in commits.distinct().collect()}
-            except Exception:
-                self._committed = set()
         earlier = [c for c in self._committed if c < before]
         return max(earlier) if earlier else None
 
@@ -255,10 +258,16 @@ class SalesStreamJob:
         classified = classify_messages(payloads, extra=extra, keep_payload=False)
         return clean_from_classified(classified, keep=(*extra, "partition", "offset"))
 
-    def start(self, messages: DataFrame, batch_column: str | None = "batch_id", trigger: dict | None = None):
-        """Start the streaming query over ``messages`` (a streaming frame of topic rows)."""
+    def start(self, messages: DataFrame, batch_column: str | None = "batch_id", trigger: dict | None = None,
+              read_batch: Callable[[int], DataFrame] | None = None):
+        """Start the streaming query over ``messages`` (a streaming frame of topic rows).
+
+        With ``read_batch`` the stream only sets the pace, and the topic rows of a micro-batch are
+        ``read_batch(epoch_id)``.
+        """
 
         def each(batch: DataFrame, epoch_id: int) -> None:
+            batch = read_batch(epoch_id) if read_batch else batch
             clean = self.clean_batch(batch, batch_column)
             if batch_column is None:
                 clean = clean.withColumn("batch_id", F.lit(epoch_id).cast("long"))

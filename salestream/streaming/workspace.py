@@ -24,23 +24,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/salestream/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under ``path`` (recursive), through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if not name.startswith(("_", ".")):
-            out.append(p.toString())
-    return out
-
-
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.setTimes(p, millis, -1)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, through the Hadoop file system API; a store that cannot answer raises."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -46,3 +46,19 @@ def write_messages(tables_dir: str, payloads, start_ts=None):
                         ("timestamp_type", pa.int32()), ("topic", pa.string()), ("key", pa.binary()),
                         ("value", pa.binary())])
     pq.write_table(pa.table(rows, schema=schema), os.path.join(tables_dir, "sale_messages.parquet"))
+
+
+def message_stream(spark, tables_dir: str, path: str, days: int):
+    """A file stream of the topic rows with their day as batch_id, ``days`` days in each micro-batch."""
+    from pyspark.sql import functions as F
+
+    from salestream.functions.batches import day_batch
+    messages = spark.read.parquet(os.path.join(tables_dir, "sale_messages.parquet")).withColumn(
+        "batch_id", day_batch(F.col("timestamp")))
+    chunks = messages.withColumn("chunk", F.floor(F.col("batch_id") / days))
+    os.makedirs(path)
+    for r in chunks.select("chunk").distinct().orderBy("chunk").collect():
+        name = os.path.join(path, f"{r.chunk}.parquet")
+        pq.write_table(chunks.filter(F.col("chunk") == r.chunk).drop("chunk").toArrow(), name)
+        os.utime(name, (1_000_000_000 + r.chunk * 10,) * 2)
+    return spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", "1").parquet(path)

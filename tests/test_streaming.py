@@ -1,8 +1,8 @@
 import json
 
-from helpers import write_messages
+from helpers import message_stream, write_messages
 from salestream.plans import batches, rankings, streams, topic
-from salestream.streaming.replay import replay_stream, stage_replay
+from salestream.streaming.replay import replay_days
 from salestream.streaming.sales_job import SalesStreamJob
 from salestream.streaming.workspace import new_run_dir
 from salestream.plans.inputs import table_path
@@ -30,18 +30,18 @@ def _messages():
 
 def _run(spark, d, stop_at=None):
     root = new_run_dir(spark, "test")
-    schema = stage_replay(read_topic_table(spark, table_path(d, "sale_messages")), f"{root}/replay", 2).schema
+    ticks, read = replay_days(read_topic_table(spark, table_path(d, "sale_messages")), f"{root}/replay", 2)
     if stop_at:
         def crash(step, ids):
             if step == stop_at[0] and ids[0] >= stop_at[1]:
                 raise RuntimeError("stop")
-        q = SalesStreamJob(f"{root}/job", hook=crash).start(replay_stream(spark, f"{root}/replay", schema))
+        q = SalesStreamJob(f"{root}/job", hook=crash).start(ticks, read_batch=read)
         try:
             q.awaitTermination()
         except Exception:
             pass
     job = SalesStreamJob(f"{root}/job")
-    job.start(replay_stream(spark, f"{root}/replay", schema)).awaitTermination()
+    job.start(ticks, read_batch=read).awaitTermination()
     return job
 
 
@@ -108,9 +108,9 @@ def test_weekly_stream_equals_batch_form(spark, tables_dir):
             (41, dict(BASE, Date="2025-02-01", Quantity="8")), (42, dict(BASE, Product_Name="Pen", Quantity="5"))]
     write_messages(tables_dir, [(d, json.dumps(r).encode()) for d, r in rows])
     root = new_run_dir(spark, "weekly")
-    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 1).schema
+    stream = message_stream(spark, tables_dir, f"{root}/replay", 1)
     job = SalesStreamJob(f"{root}/unused")
-    clean = job.clean_batch(replay_stream(spark, f"{root}/replay", schema))
+    clean = job.clean_batch(stream)
     start_weekly_job(clean, f"{root}/weekly").awaitTermination()
     got = sorted(tuple(r) for r in read_weekly(spark, f"{root}/weekly").collect())
     from salestream.plans.inputs import clean_rows
@@ -124,9 +124,9 @@ def test_weekly_stream_equals_batch_form(spark, tables_dir):
 def test_stream_report_and_running_distinct(spark, tables_dir):
     write_messages(tables_dir, _messages())
     root = new_run_dir(spark, "report")
-    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 2).schema
+    stream = message_stream(spark, tables_dir, f"{root}/replay", 2)
     job = SalesStreamJob(f"{root}/job", report=True)
-    job.start(replay_stream(spark, f"{root}/replay", schema)).awaitTermination()
+    job.start(stream).awaitTermination()
     got = sorted(tuple(r) for r in job.read(spark, "sales_report").select("batch_id", "section", "line").collect())
     want = sorted(tuple(r) for r in streams.console_report_job(spark, tables_dir).collect())
     assert got == want
@@ -155,9 +155,9 @@ def test_queries_on_stored_outputs(spark, tables_dir):
 def test_epoch_ids_as_batches(spark, tables_dir):
     write_messages(tables_dir, _messages())
     root = new_run_dir(spark, "epochs")
-    schema = stage_replay(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 2).schema
+    stream = message_stream(spark, tables_dir, f"{root}/replay", 2)
     # Without a batch column each micro-batch (two days here) is one batch, numbered by epoch.
-    messages = replay_stream(spark, f"{root}/replay", schema).drop("batch_id")
+    messages = stream.drop("batch_id")
     job = SalesStreamJob(f"{root}/job")
     job.start(messages, batch_column=None).awaitTermination()
     stats = {r["batch_id"]: r["top10_products_approx"] for r in job.read(spark, "sales_stats").collect()}
