@@ -114,15 +114,30 @@ def row_key(doc_id: str, text: str) -> list[Column]:
 
 
 def file_segments(texts: DataFrame) -> DataFrame:
-    """(word, content, doc, place) for every segment of every text."""
+    """(word, content, doc, place, settled) for every segment of every text.
+
+    A segment that stands earlier in the same batch is settled at once. It needs no comparison
+    with others and gets a word of its own, so that a passage found everywhere does not meet in one task.
+    """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            doc, key = batch.column("doc").to_numpy(), batch.column("text_key").to_numpy()
-            for text, start, count, word, content in segments(utf8_list(batch.column("text"))):
+            found = list(segments(utf8_list(batch.column("text"))))
+            if not found:
+                continue
+            text, start, count, word, content = map(np.concatenate, zip(*found))
+            doc, place = batch.column("doc").to_numpy()[text], places(start, count, batch.column("text_key").to_numpy()[text])
+            order = np.lexsort((place, doc, content, word))
+            text, doc, place, word, content = (x[order] for x in (text, doc, place, word, content))
+            new = np.append(True, (np.diff(word) != 0) | (np.diff(content) != 0))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            settled = (doc != doc[first]) | (place != place[first])
+            word = np.where(settled, (doc.view(np.uint64) ^ place.view(np.uint64) * MIX) * MIX, word)
+            for low in range(0, len(word), 1 << 16):
+                part = slice(low, low + (1 << 16))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc[text]),
-                     pa.array(places(start, count, key[text]))], names=["word", "content", "doc", "place"])
-    return texts.mapInArrow(batches, "word bigint, content bigint, doc bigint, place bigint")
+                    [pa.array(x[part]) for x in (word.view(np.int64), content.view(np.int64), doc, place, settled)],
+                    names=["word", "content", "doc", "place", "settled"])
+    return texts.mapInArrow(batches, "word bigint, content bigint, doc bigint, place bigint, settled boolean")
 
 
 def cut_segments(texts: DataFrame) -> DataFrame:
@@ -200,11 +215,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *row_key(doc_id, text))
     filed = file_segments(texts.where(F.octet_length("text") >= LENGTH)).repartition("word")
-    order = F.rank().over(Window.partitionBy("word", "content").orderBy("doc", "place"))
+    rank = F.rank().over(Window.partitionBy("word", "content").orderBy("doc", "place"))
     alike = Window.partitionBy("word")
-    filed = filed.withColumn("rank", order).withColumn("several", F.min("content").over(alike) != F.max("content").over(alike))
-    found = staged(filed.where("rank > 1 OR several").select("word", "doc", "place", (F.col("rank") > 1).alias("repeat")),
-                   "segments")
+    filed = filed.withColumn("repeat", F.col("settled") | (rank > 1))
+    filed = filed.withColumn("several", F.min("content").over(alike) != F.max("content").over(alike))
+    found = staged(filed.where("repeat OR several").select("word", "doc", "place", "repeat"), "segments")
     key = F.shiftrightunsigned("place", 7).bitwiseAND(F.lit(65535).cast("bigint")).alias("text_key")
     open_ones = found.where("NOT repeat")
     buckets = max(1, open_ones.count() // bucket)
