@@ -12,6 +12,7 @@ from salestream.llm.hidden_markov import score_texts
 from salestream.llm.language_model import fit_languages, predict_language
 from salestream.llm.page_text import extract_pages
 from salestream.llm.repeats import remove_repeats
+from salestream.llm.sampling import smallest_hashes
 from salestream.llm.vectors import link_vectors
 
 
@@ -36,11 +37,12 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.with_checksums(packing.pack(docs, os.environ["TOKENIZER_DIR"]))
 
 
-def fitted_quality(spark: SparkSession, tables_dir: str) -> quality.ByteConvNet:
-    """The quality network, trained on labelled documents outside the held-out fold."""
+def fitted_quality(spark: SparkSession, tables_dir: str, max_labels: int = 3000) -> quality.ByteConvNet:
+    """The quality network, trained on at most ``max_labels`` labelled documents outside the held-out fold."""
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    docs = table(spark, tables_dir, "documents").where(remainder(5) != 0).select("doc_id", "text")
-    return quality.fit_quality(docs.join(labels, "doc_id"))
+    chosen = smallest_hashes(labels.where((remainder(5) != 0) & F.col("label").isNotNull()), "doc_id", max_labels)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.fit_quality(docs.join(F.broadcast(chosen), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
