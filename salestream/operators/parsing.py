@@ -31,6 +31,16 @@ def mentions_order_id(payload: Column) -> Column:
     return payload.contains('"Order_ID"')
 
 
+def sale_struct(payload: Column) -> Column:
+    """The 14 raw fields of a payload as one struct; NULL unless it is exactly one complete object."""
+    quoted = F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')
+    # Between brackets, text after the object or a second object is an error or a second element.
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_SCHEMA),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = payload.rlike(r"\}\s*\z")
+    return F.get(F.get(F.filter(F.array(found), lambda x: whole & (F.size(x) == 1)), F.lit(0)), F.lit(0))
+
+
 def parse_sale_fields(df: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``payload`` into the 14 raw fields, keeping the ``keep`` columns in front.
 
@@ -38,12 +48,7 @@ def parse_sale_fields(df: DataFrame, payload: str = "payload", keep: tuple[str,
     than by field references, which Catalyst would copy into every later
     predicate and so parse the same text several times.
     """
-    quoted = F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')
-    # Between brackets, text after the object or a second object is an error or a second element.
-    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_SCHEMA),
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    whole = F.col(payload).rlike(r"\}\s*\z")
-    parsed = F.get(F.get(F.filter(F.array(found), lambda x: whole & (F.size(x) == 1)), F.lit(0)), F.lit(0))
+    parsed = sale_struct(F.col(payload))
     null_sale = F.struct(*[F.lit(None).cast("string").alias(n) for n in RAW_FIELDS])
     return df.select(*keep, F.inline(F.array(F.coalesce(parsed, null_sale))))
 

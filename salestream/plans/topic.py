@@ -44,7 +44,7 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = raw.select("partition", "offset", "timestamp", redelivery.payload_digest(F.col("value")).alias("digest"),
                           decode_payload(F.col("value")).alias("payload"))
     kept = parsing.looks_like_object(F.col("payload")) & parsing.mentions_order_id(F.col("payload"))
-    order_id = F.from_json(F.when(kept, F.col("payload")), parsing.SALE_SCHEMA)["Order_ID"]
+    order_id = parsing.sale_struct(F.when(kept, F.col("payload")))["Order_ID"]
     messages = payloads.select("digest", "timestamp", "partition", "offset", order_id.alias("order_id"))
     return redelivery.duplicate_payloads(messages)
 
