@@ -89,7 +89,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", column: str = "embe
     ``sample`` vectors, and the two make a grid of cells over all vectors. A vector is compared
     exactly with those of its own cell and of the nearest other cells. ``reach`` is their largest
     distance, in standard deviations of a neighbour at ``min_cosine`` in a random direction; the
-    larger, the more links are found (3.5 finds over 99 of 100). Of two cells only the one with the
+    larger, the more links are found. Of two cells only the one with the
     larger number is visited, so each pair meets once. Cells beyond ``block`` members are dealt into
     blocks, each pair of them a task.
 
