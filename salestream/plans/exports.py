@@ -9,6 +9,7 @@ from salestream.operators.cleaning import classify_records, clean_columns
 from salestream.plans.inputs import read_table
 from salestream.plans.parallelism import spread_narrow
 from salestream.sources.csv_files import csv_records, encode_records
+from salestream.streaming.workspace import stored
 
 
 def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +37,6 @@ def csv_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export records that do not become clean rows, with the first failed check."""
-    return _classified(spark, tables_dir).filter(F.col("reason").isNotNull()).select(
-        "file_name", "record_no", "reason")
+    """The quarantine table of export records that do not become clean rows, with the first failed check."""
+    rejected = _classified(spark, tables_dir).filter(F.col("reason").isNotNull())
+    return stored(rejected.select("file_name", "record_no", "reason"), "csv_quarantine")

@@ -11,6 +11,7 @@ from salestream.plans.inputs import classified_messages, clean_rows, table_path,
 from salestream.plans.parallelism import spread_narrow
 from salestream.settings import CLEAN_FIELDS
 from salestream.sources.topic import decode_payload, read_topic_table
+from salestream.streaming.workspace import stored
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,10 +25,9 @@ def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message that does not become a clean row, with the first failed check."""
-    return (classified_messages(spark, tables_dir)
-            .filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "payload", "reason"))
+    """The quarantine table: every message that does not become a clean row, with the first failed check."""
+    rejected = classified_messages(spark, tables_dir).filter(F.col("reason").isNotNull())
+    return stored(rejected.select("partition", "offset", "payload", "reason"), "quarantine")
 
 
 def reject_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

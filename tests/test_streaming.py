@@ -165,3 +165,22 @@ def test_epoch_ids_as_batches(spark, tables_dir):
                      2: "Vase:12, Bowl:7, Pen:7, Lamp:6, Mug:6"}
     new = sorted((r["batch_id"], r["product_name"]) for r in job.read(spark, "sales_new_products").collect())
     assert new == [(0, "Lamp"), (0, "Mug"), (0, "Pen"), (2, "Bowl"), (2, "Vase")]
+
+
+def test_stored_tables_and_documents(spark, tables_dir):
+    write_messages(tables_dir, _messages())
+    new = {(r.batch_id, r.product_name) for r in streams.stream_new_products(spark, tables_dir).collect()}
+    assert new == {(0, "Lamp"), (0, "Pen"), (1, "Mug"), (4, "Bowl"), (5, "Vase")}
+    documents = streams.document_store_job(spark, tables_dir).collect()
+    assert len({(d.collection, d.doc_key) for d in documents}) == len(documents) == 11 + 5 + 5
+    stats = {d.doc_key: json.loads(d.document) for d in documents if d.collection == "sales_stats"}
+    # Every batch was processed twice and counts once.
+    assert stats["5"]["top10_products_approx"] == "Vase:12, Bowl:7, Pen:7, Lamp:6, Mug:6"
+    assert {(r.offset, r.reason) for r in topic.reject_quarantine(spark, tables_dir).collect()} == {(7, "bad_quantity")}
+
+
+def test_only_the_latest_snapshots_stay(spark, tables_dir):
+    import os
+    write_messages(tables_dir, _messages())
+    job = _run(spark, tables_dir)
+    assert sorted(os.listdir(job.path("state/snapshots").removeprefix("file:"))) == ["3", "5"]
