@@ -15,10 +15,8 @@ from pyspark.sql import types as T
 
 from salestream.settings import RAW_FIELDS
 
-# A bare number as the value of one of the 14 keys.
-BARE_NUMBER = r'([{,]\s*"(?:' + "|".join(RAW_FIELDS) + r')"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
-
-SALE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_FIELDS])
+# A bare number as the value of one of the given keys.
+BARE_NUMBER = r'([{,]\s*"(?:%s)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 
 
 def looks_like_object(payload: Column) -> Column:
@@ -31,11 +29,12 @@ def mentions_order_id(payload: Column) -> Column:
     return payload.contains('"Order_ID"')
 
 
-def sale_struct(payload: Column) -> Column:
-    """The 14 raw fields of a payload as one struct; NULL unless it is exactly one complete object."""
-    quoted = F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')
+def sale_struct(payload: Column, fields: tuple[str, ...] = RAW_FIELDS) -> Column:
+    """The raw text ``fields`` of a payload as one struct; NULL unless it is exactly one complete object."""
+    quoted = F.regexp_replace(payload, BARE_NUMBER % "|".join(fields), '$1"$2"')
+    schema = T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
     # Between brackets, text after the object or a second object is an error or a second element.
-    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_SCHEMA),
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema),
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     whole = payload.rlike(r"\}\s*\z")
     return F.get(F.get(F.filter(F.array(found), lambda x: whole & (F.size(x) == 1)), F.lit(0)), F.lit(0))
