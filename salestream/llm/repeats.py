@@ -140,32 +140,42 @@ def file_segments(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, "word bigint, content bigint, doc bigint, place bigint, settled boolean")
 
 
-def cut_segments(texts: DataFrame) -> DataFrame:
-    """The bytes of the segments that ``texts`` lists in its columns words, places and crowded.
-
-    A crowded segment comes as its single windows, each filed under its own hash.
-    """
+def cut_segments(texts: DataFrame, single: bool = False) -> DataFrame:
+    """The bytes of the segments that ``texts`` lists in its columns words and places; with ``single``, window by window."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                own = part.column("places")
-                place, word = own.flatten().to_numpy(), part.column("words").flatten().to_numpy()
-                row = np.repeat(np.arange(part.num_rows), own.value_lengths().to_numpy())
-                crowded = part.column("crowded").flatten().to_numpy(zero_copy_only=False)
-                split = np.repeat(np.flatnonzero(crowded), place[crowded] & 127)
-                step = np.arange(len(split)) - np.searchsorted(split, split)
-                single = places((place[split] >> 23) + step, 1, place[split] >> 7 & 65535)
-                row, place = np.append(row[~crowded], row[split]), np.append(place[~crowded], single)
-                texts, start, size = utf8_list(part.column("text")), place >> 23, (place & 127) + LENGTH - 1
-                pieces = [texts[r][a:a + n] for r, a, n in zip(row.tolist(), start.tolist(), size.tolist())]
-                hashes = window_hashes(np.frombuffer(b"".join(pieces[len(pieces) - len(split):]), np.uint8))[::LENGTH]
+            own = batch.column("places")
+            row = np.repeat(np.arange(batch.num_rows), own.value_lengths().to_numpy())
+            place, word = own.flatten().to_numpy(), batch.column("words").flatten().to_numpy()
+            texts = batch.column("text").cast(pa.large_binary())
+            data, begin = memoryview(texts.buffers()[2]), np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:]
+            for low in range(0, len(row), 1000):
+                at = np.arange(low, min(low + 1000, len(row)))
+                where = place[at]
+                if single:
+                    at = np.repeat(at, where & 127)
+                    where = places((place[at] >> 23) + np.arange(len(at)) - np.searchsorted(at, at), 1, place[at] >> 7 & 65535)
+                first = begin[row[at]] + (where >> 23)
+                last = first + (where & 127) + LENGTH - 1
+                pieces = [data[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(word[~crowded], hashes.view(np.int64))), part.column("doc").take(pa.array(row)),
-                     pa.array(place), pa.array(pieces, pa.binary())], names=["word", "doc", "place", "piece"])
+                    [pa.array(word[at]), batch.column("doc").take(pa.array(row[at])), pa.array(where),
+                     pa.array(pieces, pa.binary())], names=["word", "doc", "place", "piece"])
     return texts.mapInArrow(batches, "word bigint, doc bigint, place bigint, piece binary")
 
 
+def later_windows(windows: DataFrame) -> DataFrame:
+    """(doc, place) of every window whose bytes also stand earlier.
+
+    The first place of each is found by aggregation, so that a window found everywhere costs no
+    task more than others, and Spark may split it when the places are held against the first.
+    """
+    windows = staged(windows.select("doc", "place", "piece"), "windows")
+    firsts = windows.groupBy("piece").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+    firsts = staged(firsts.where("n > 1").select("piece", "first"), "first-windows")
+    return windows.join(firsts, "piece").where(F.struct("doc", "place") > F.col("first")).select("doc", "place")
+
+
 def window_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the LENGTH bytes from each position that has so many."""
     parts = [PrefixHashes(data[low:low + CHUNK + LENGTH - 1]).all_of(LENGTH)
@@ -211,7 +221,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents are ordered by doc_id, those without one last. Rows with equal doc_id and text are
     one document and get one result. Null counts as empty. Segments are sorted in tasks of about
-    ``bucket``; those of an anchor with more than ``crowd`` are first taken apart into windows.
+    ``bucket``; those of an anchor with more than ``crowd`` are taken apart into windows instead.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *row_key(doc_id, text))
     filed = file_segments(texts.where(F.octet_length("text") >= LENGTH)).repartition("word")
@@ -223,12 +233,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     key = F.shiftrightunsigned("place", 7).bitwiseAND(F.lit(65535).cast("bigint")).alias("text_key")
     open_ones = found.where("NOT repeat")
     buckets = max(1, open_ones.count() // bucket)
-    crowds = open_ones.groupBy("word").count().where(F.col("count") > crowd).select("word", F.lit(True).alias("crowded"))
-    own = F.struct("word", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))
-    listed = open_ones.join(crowds, "word", "left").groupBy("doc", key).agg(F.collect_list(own).alias("own"))
-    listed = listed.select("doc", "text_key", F.col("own.word").alias("words"), F.col("own.place").alias("places"),
-                           F.col("own.crowded").alias("crowded"))
-    pieces = cut_segments(texts.drop("id").join(listed, ["doc", "text_key"]))
+    crowds = staged(open_ones.groupBy("word").count().where(F.col("count") > crowd).select("word"), "crowded-anchors")
+
+    def bytes_of(segments: DataFrame, single: bool) -> DataFrame:
+        own = segments.groupBy("doc", key).agg(F.collect_list(F.struct("word", "place")).alias("own"))
+        own = own.select("doc", "text_key", F.col("own.word").alias("words"), F.col("own.place").alias("places"))
+        return cut_segments(texts.drop("id").join(own, ["doc", "text_key"]), single)
+
+    pieces = bytes_of(open_ones.join(crowds, "word", "left_anti"), single=False)
+    crowded = later_windows(bytes_of(open_ones.join(crowds, "word", "left_semi"), single=True))
 
     def sort(own: pa.Table) -> pa.Table:
         doc = own.column("doc").to_numpy()
@@ -236,7 +249,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.table({"doc": doc[piece], "place": place})
 
     later = pieces.groupBy(F.pmod("word", F.lit(buckets)).alias("bucket")).applyInArrow(sort, "doc bigint, place bigint")
-    gone = found.where("repeat").select("doc", "place").unionByName(later)
+    gone = found.where("repeat").select("doc", "place").unionByName(later).unionByName(crowded)
     gone = gone.groupBy("doc", key).agg(F.collect_list("place").alias("places"))
     joined_texts = texts.join(gone, ["doc", "text_key"], "left").select("id", "text", "places")
 
