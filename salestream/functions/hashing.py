@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hash_position(key: Column, index: int, size: int) -> Column:
-    digest = F.md5(F.concat(F.lit(f"{index}:"), key))
+def hash_position(key: Column, index: Column | int, size: int) -> Column:
+    number = F.lit(index).cast("string")
+    digest = F.md5(F.concat(number, F.lit(":"), key))
     return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), F.lit(size))
 
 
 def hash_positions(key: Column, count: int, size: int) -> Column:
-    """Array of ``count`` positions in [0, size) for ``key``."""
-    return F.array(*[hash_position(key, i, size) for i in range(count)])
+    """Array of ``count`` positions in [0, size) for ``key``; one expression for all, which keeps plans small."""
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: hash_position(key, i, size))
