@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines: lines that many sites carry in changing surroundings."""
+"""Removal of boilerplate lines: lines that many sites carry."""
 
 from __future__ import annotations
 
@@ -13,33 +13,33 @@ MARGIN = 0.1
 
 
 def site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """(doc_id, text_key, at, line, site, around) for every line with words; ``around`` hashes its two neighbours."""
+    """(doc_id, text_key, at, line, site, whole) for every line with words; ``whole`` hashes all such lines of the text."""
     hashes = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
     rows = docs.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64(site).alias("site"), hashes.alias("lines"))
-    each = rows.select("*", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
-    return each.select("doc_id", "text_key", "at", "line", "site",
-                       F.xxhash64(F.get("lines", F.col("at") - 1), F.get("lines", F.col("at") + 1)).alias("around"))
+    each = rows.select("*", F.xxhash64(F.array_compact("lines")).alias("whole"), F.posexplode("lines").alias("at", "line"))
+    return each.where("line IS NOT NULL").select("doc_id", "text_key", "at", "line", "site", "whole")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(line, first_id): lines on at least ``min_sites`` sites and in as many different surroundings.
+    """(line, first_id): lines on at least ``min_sites`` sites and in as many different texts.
 
-    Each line gets a HyperLogLog sketch of its sites and one of its surroundings, merged by
+    Each line gets a HyperLogLog sketch of its sites and one of its texts, merged by
     aggregation, so that a line found everywhere costs no more than others. Where an estimate is
     within MARGIN of the limit, the distinct values are counted exactly. Copies of one document on
-    many sites carry their lines in the same surroundings, and so keep them.
+    many sites are one text, and so keep their lines. Near copies are not: by what they share, an
+    edited copy looks like a short page with a long footer.
     """
-    sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", LG_K).alias("sites"), F.hll_sketch_agg("around", LG_K)
-                                         .alias("around"), F.min("doc_id").alias("first_id"))
-    spread = F.least(F.hll_sketch_estimate("sites"), F.hll_sketch_estimate("around"))
+    sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", LG_K).alias("sites"), F.hll_sketch_agg("whole", LG_K)
+                                         .alias("texts"), F.min("doc_id").alias("first_id"))
+    spread = F.least(F.hll_sketch_estimate("sites"), F.hll_sketch_estimate("texts"))
     found = staged(sketches.select("line", "first_id", spread.alias("spread"))
                    .where(F.col("spread") >= min_sites * (1 - MARGIN)), "widespread-lines")
     sure = found.where(F.col("spread") > min_sites * (1 + MARGIN)).select("line", "first_id")
     near = found.where(F.col("spread") <= min_sites * (1 + MARGIN)).select("line", "first_id")
     own = lines.join(near, "line")
     enough = None
-    for value in ("site", "around"):
+    for value in ("site", "whole"):
         counts = own.select("line", "first_id", value).distinct().groupBy("line", "first_id").count()
         counts = counts.where(F.col("count") >= min_sites).select("line", "first_id")
         enough = counts if enough is None else enough.join(counts.select("line"), "line", "left_semi")

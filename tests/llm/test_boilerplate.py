@@ -15,6 +15,14 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert all(got[r[0]] == (r[1], 0) for r in rows if r[0] >= 100)
 
 
+def test_every_line_of_shared_menus_and_footers_goes(spark):
+    """Pages made up for the test: a menu of two lines, a notice between blank lines, and a footer of three."""
+    rows = [(i, f"Home\nContact\nown {i}\n\nSubscribe now\n\nmore {i}\nTerms\nPrivacy\nImprint", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in drop_boilerplate(docs).collect()}
+    assert got == {0: (rows[0][1], 0)} | {i: (f"own {i}\n\n\nmore {i}", 6) for i in range(1, 12)}
+
+
 def test_near_the_limit_sites_are_counted_exactly(spark):
     for sites, removed in ((7, 0), (8, 7)):
         rows = [(i, f"own {i}\nnotice\nmore {i}", f"s{i}") for i in range(sites)]
