@@ -36,14 +36,26 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "consent", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                 "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that may stand beside those in a name; any other word gives the name another sense (has-sidebar, related-work).
+BESIDE_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "icons",
+                "inner", "item", "items", "link", "links", "list", "main", "page", "post", "posts", "section", "site", "slot",
+                "text", "title", "top", "unit", "wrap", "wrapper"}
 MARKS = re.compile(r"[.,;:!?…。、，！？]")
 THRESHOLD = 0.2
+# What each element with such a name takes from the ratio of the text in it.
+LOWERED = 0.01
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each text block outside menus, notices and the like, in page order."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    path: list[tuple[str, str, bool]] = []  # tag, tag with its names, whether it stands around the article
+def named_around(names: str) -> bool:
+    """Whether one of the names says that its element stands around an article."""
+    parts = [{x for x in re.split(r"[^a-z0-9]+", name) if x and not x.isdigit()} for name in names.split()]
+    return any(own & AROUND_WORDS and own <= AROUND_WORDS | BESIDE_WORDS for own in parts)
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, list[int]]]:
+    """(path, text, depths of elements named as around an article) of each text block outside menus and the like."""
+    found: list[tuple[tuple[str, ...], str, list[int]]] = []
+    path: list[tuple[str, str, bool, bool]] = []  # tag, tag with its names, whether tag and names stand around the article
     text: list[str] = []
     at = 0
 
@@ -51,7 +63,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line and not any(step[2] for step in path):
-            found.append((tuple(step[1] for step in path), line))
+            found.append((tuple(step[1] for step in path), line, [i for i, step in enumerate(path) if step[3]]))
 
     while mark := MARKUP.search(page, at):
         text.append(page[at:mark.start()])
@@ -75,9 +87,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 path.pop()
             names = " ".join("".join(x) for x in NAMES.findall(rest)).lower()
             inner = any(step[0] in ("article", "main") for step in path)
-            around = (tag in AROUND or tag == "header" and not inner
-                      or tag not in ("html", "body", "main") and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", names)))
-            path.append((tag, f"{tag}.{names}" if names else tag, around))
+            around = tag in AROUND or tag == "header" and not inner
+            named = tag not in ("html", "body", "main", "article") and named_around(names)
+            path.append((tag, f"{tag}.{names}" if names else tag, around, named))
     text.append(page[at:])
     flush()
     return found
@@ -89,16 +101,17 @@ def main_text(page: str) -> str:
     if not found:
         return ""
     nodes, letters, marks = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, line in found:
+    for path, line, _ in found:
         nodes[path] += 1
         letters[path] += len(line)
         marks[path] += len(MARKS.findall(line))
-    ratios = np.array([[letters[path] / nodes[path], 1 + marks[path] / nodes[path]] for path, _ in found])
+    ratios = np.array([[letters[path] / nodes[path], 1 + marks[path] / nodes[path]] for path, _, _ in found])
     near = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = (near[:-2] + 2 * ratios + near[2:]) / 4
-    fused = smooth.prod(axis=1) * np.array([letters[path] for path, _ in found])
-    homes = {path[:-1] for (path, _), value in zip(found, fused) if value >= THRESHOLD * fused.max()}
-    return "\n".join(line for path, line in found if any(path[:len(home)] == home for home in homes))
+    fused = smooth.prod(axis=1) * np.array([letters[path] * LOWERED ** len(named) for path, _, named in found])
+    homes = {path[:-1] for (path, _, _), value in zip(found, fused) if value >= THRESHOLD * fused.max()}
+    return "\n".join(line for path, line, named in found if any(
+        path[:len(home)] == home and all(depth < len(home) for depth in named) for home in homes))
 
 
 def extract_pages(pages: DataFrame, keep: list[str], column: str = "html") -> DataFrame:

@@ -16,6 +16,18 @@ def test_only_the_article_is_left():
                                            "A <quote>"]
 
 
+def test_names_of_wrappers_and_sections_do_not_hide_the_article():
+    """Pages made up for the test."""
+    own = f"<h1>Title</h1><p>{LONG}</p>"
+    want = f"Title\n{LONG.strip()}"
+    after = f'<div class="comments"><p>{LONG}</p></div>'
+    for page in (f'<div class="content has-sidebar"><article>{own}</article>{after}</div>',
+                 f'<main><article class="post comments-open">{own}</article>{after}</main>',
+                 f'<div class="sidebar"><article>{own}</article>{after}</div>'):
+        assert main_text(page) == want, page
+    assert main_text(f'<article>{own}<section id="related-work"><p>Others did it.</p></section></article>') == f"{want}\nOthers did it."
+
+
 def test_plain_markup_and_odd_pages(spark):
     assert main_text(f"<body><div><p>{LONG}</p><p>b</p></div><div class=sidebar>c</div>") == f"{LONG.strip()}\nb"
     for page in ("", "<", "<p", "<script>", "<!-- open", "</p></div>", "<a href='x"):
