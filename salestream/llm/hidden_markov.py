@@ -72,7 +72,7 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
 
     Tokens are the lower-cased words and one end of text. Counts and training take all rows where
     ``held_out`` is false; null texts are empty. base_score takes each token at its smoothed share of
-    all; score is the model's exact log10 probability of the text. Training begins on ``sample`` texts
+    all; score is the model's exact log10 probability of the text. Training begins on ``sample`` segments
     at the driver and goes on with ``rounds`` rounds of Baum-Welch over the corpus, whose expected
     counts are summed over the partitions; texts are cut every SEGMENT tokens for that.
 
@@ -148,7 +148,9 @@ def fit_chain(coded: DataFrame, mass: np.ndarray, states: int, rounds: int, samp
         return [np.frombuffer(x[a:a + 2 * SEGMENT], "<u2") for x in symbols for a in range(0, len(x), 2 * SEGMENT)]
 
     chain = random_chain(mass, states)
-    first = smallest_hashes(coded.where(F.octet_length("symbols") <= 2 * SEGMENT), "symbols", sample).collect()
+    starts = F.sequence(F.lit(0), F.floor((F.octet_length("symbols") - 1) / (2 * SEGMENT)).cast("int"))
+    segments = F.transform(starts, lambda i: F.substring("symbols", i * (2 * SEGMENT) + 1, F.lit(2 * SEGMENT)))
+    first = smallest_hashes(coded.select(F.explode(segments).alias("symbols")), "symbols", sample).collect()
     for _ in range(15 if first else 0):
         chain = improved(expected_counts(chain, cut([bytes(r.symbols) for r in first])), states)
     for _ in range(rounds if first else 0):

@@ -77,6 +77,15 @@ def test_base_scores_and_held_out_gain(spark, data_root, known_words):
     assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
 
 
+def test_long_texts_alone_are_learned_from(spark):
+    """Texts made up for the test, of 3000 words each, that keep to one of two vocabularies for 50 words."""
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{'ab'[at // 50 % 2]}{rng.integers(4)}" for at in range(3000)), i % 4 == 0) for i in range(12)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id int, text string, held_out boolean"), "held_out", ["doc_id"]).collect()
+    held = [r for r in got if r.held_out]
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+
+
 def test_odd_rows(spark, odd_docs):
     docs = odd_docs.withColumn("held_out", F.col("source").isNull())
     got = score_texts(docs, "held_out", ["doc_id"]).collect()
