@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestream.llm import boilerplate, decontamination, fingerprints, packing, quality
+from salestream.llm import boilerplate, decontamination, fingerprints, packing, quality, quality_rules
 from salestream.llm.hidden_markov import score_texts
 from salestream.llm.language_model import fit_languages, predict_language
 from salestream.llm.page_text import extract_pages
@@ -96,3 +96,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability by single words and by a hidden Markov model."""
     docs = table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(remainder(5) == 1, F.lit(False)))
     return score_texts(docs, "held_out", ["doc_id"])
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, and whether the quality rules keep it; cutoffs are proven on the labelled documents."""
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    judged = quality_rules.judge_documents(table(spark, tables_dir, "documents"), labels)
+    return judged.select("doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept")
