@@ -32,6 +32,12 @@ def batch_date(batch_id: Column, origin: str = BATCH_ORIGIN) -> Column:
     return F.date_add(F.lit(dt.date.fromisoformat(origin)), batch_id.cast("int"))
 
 
+def batch_month(batch_id: int, origin: str = BATCH_ORIGIN) -> int:
+    """The month of a daily batch, counted from year 0."""
+    day = dt.date.fromisoformat(origin) + dt.timedelta(days=batch_id)
+    return 12 * day.year + day.month - 1
+
+
 def date_midnight_utc(d: Column) -> Column:
     """A date as the timestamp of its 00:00 UTC."""
     return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86_400))

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from salestream.settings import RAW_FIELDS
 
-# A bare number as the value of one of the given keys.
-BARE_NUMBER = r'([{,]\s*"(?:%s)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+# A bare number, as JSON writes it, as the value of one of the given keys.
+BARE_NUMBER = r'([{,]\s*"(?:%s)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
 def looks_like_object(payload: Column) -> Column:

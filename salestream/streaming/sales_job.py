@@ -71,18 +71,21 @@ class SalesStreamJob:
     ``console_rows`` it prints up to that many report lines per micro-batch. ``expected_products``
     sizes the membership filter; a job must keep the size it began with.
     ``hook(step, batch_ids)`` is called after each write step; it exists to test recovery.
+    ``stored(spark, batch_ids)`` is called when all tables hold the clean rows and results of these batches.
     """
 
     def __init__(self, root: str, depth: int = CMS_DEPTH, width: int = CMS_WIDTH, top_n: int = TOP_N,
                  output_format: str = "parquet", output_options: dict[str, str] | None = None,
                  hook: Callable[[str, list[int]], None] | None = None,
                  seed_names: DataFrame | None = None, report: bool = False, console_rows: int = 0,
-                 outputs: Iterable[str] = OUTPUTS, expected_products: int = BLOOM_EXPECTED_ITEMS):
+                 outputs: Iterable[str] = OUTPUTS, expected_products: int = BLOOM_EXPECTED_ITEMS,
+                 stored: Callable[[SparkSession, list[int]], None] | None = None):
         self.root = root.rstrip("/")
         self.depth, self.width, self.top_n = depth, width, top_n
         self.output_format = output_format
         self.output_options = output_options or {}
         self.hook = hook
+        self.stored = stored
         self.seed_names = seed_names
         self.report = report
         self.console_rows = console_rows
@@ -171,23 +174,29 @@ class SalesStreamJob:
                 F.approx_count_distinct(name, DISTINCT_RSD).alias("unique"),
                 F.hll_sketch_agg(F.when(name != "", name)).alias("sketch")).orderBy("batch_id").collect()
             filled = [r for r in summary if r.clean_rows]
-            steps = []
+            steps, state = [], []
             if "sales_rejected" in self.outputs and any(r.rejected for r in summary):
                 rejected = classified.filter(~is_clean).select("batch_id", "partition", "offset", "payload", "reason")
                 steps.append(lambda: self._write(rejected, "sales_rejected"))
             if filled or (self.report and summary):
-                steps += self._clean_steps(classified, summary, filled, kept)
+                steps += self._clean_steps(classified, summary, filled, state, kept)
             _side_by_side(spark, steps)
-            if filled:
+            if filled and state:
                 self._commit(spark, filled[-1].batch_id)
+            if filled:
                 self._step("commit", [r.batch_id for r in filled])
+                if self.stored is not None:
+                    self.stored(spark, [r.batch_id for r in filled])
         finally:
             for df in reversed(kept):
                 df.unpersist()
 
-    def _clean_steps(self, classified: DataFrame, summary: list[Row], filled: list[Row],
+    def _clean_steps(self, classified: DataFrame, summary: list[Row], filled: list[Row], state: list[DataFrame],
                      kept: list[DataFrame]) -> list[Callable[[], None]]:
-        """The writes of a micro-batch's clean rows, results and new state; frames to release go to ``kept``."""
+        """The writes of a micro-batch's clean rows, results and new state, which goes to ``state``.
+
+        Outputs that need no state leave it empty, and then no snapshot is written. Frames to release go to ``kept``.
+        """
         spark = classified.sparkSession
         ids = [r.batch_id for r in filled]
         prior = self._prior_state(spark, summary[0].batch_id)
@@ -200,7 +209,6 @@ class SalesStreamJob:
                  .coalesce(spark.sparkContext.defaultParallelism).persist())
         kept.append(units)
         steps: list[Callable[[], None]] = []
-        state: list[DataFrame] = []
 
         def output(step: str, table: str, rows: DataFrame) -> None:
             def write() -> None:

@@ -1,9 +1,11 @@
 import json
 
+import pytest
+
 from helpers import message_stream, write_messages
 from salestream.plans import batches, rankings, streams, topic
 from salestream.streaming.replay import replay_days
-from salestream.streaming.sales_job import SalesStreamJob
+from salestream.streaming.sales_job import OUTPUTS, SalesStreamJob
 from salestream.streaming.workspace import new_run_dir
 from salestream.plans.inputs import table_path
 from salestream.sources.topic import read_topic_table
@@ -179,6 +181,27 @@ def test_stored_tables_and_documents(spark, tables_dir):
     assert {(r.offset, r.reason) for r in topic.reject_quarantine(spark, tables_dir).collect()} == {(7, "bad_quantity")}
 
 
+@pytest.mark.parametrize("table", OUTPUTS)
+def test_each_output_alone(spark, tables_dir, table):
+    """A job with one output stores the same rows as one with all; sales_rejected holds the day without clean rows."""
+    write_messages(tables_dir, _messages())
+    whole, root = _run(spark, tables_dir), new_run_dir(spark, "alone")
+    job = SalesStreamJob(f"{root}/job", outputs=(table,))
+    ticks, read = replay_days(read_topic_table(spark, table_path(tables_dir, "sale_messages")), f"{root}/replay", 2)
+    job.start(ticks, read_batch=read).awaitTermination()
+    columns = [c for c in whole.read(spark, table).columns if c not in ("first_seen_at", "created_at")]
+    want, got = (sorted(map(str, x.read(spark, table).select(columns).collect())) for x in (whole, job))
+    assert got == want and got
+
+
+def test_registered_jobs_agree(spark, tables_dir):
+    write_messages(tables_dir, _messages())
+    stats = {r.batch_id: r.top10_products_approx for r in streams.sales_stream_job(spark, tables_dir).collect()}
+    assert stats[5] == "Vase:12, Bowl:7, Pen:7, Lamp:6, Mug:6"
+    stored = [sorted(map(str, job(spark, tables_dir).collect())) for job in (streams.clean_sales_sink, streams.stream_restart_resume)]
+    assert len(stored[0]) == 11 and len(stored[1]) > 0
+
+
 def test_only_the_latest_snapshots_stay(spark, tables_dir):
     import os
     write_messages(tables_dir, _messages())

@@ -98,6 +98,17 @@ def test_parse_keeps_raw_text(spark, data_root):
     assert {(r["partition"], r["offset"]) for r in parsed.select("partition", "offset").collect()} == kept
 
 
+def test_only_numbers_that_json_allows(spark, tables_dir):
+    """Made-up payloads with bare values; what JSON does not allow makes the whole payload unreadable."""
+    wrong = ["2025-01-05", "02", "2.", "1.2.3", "+2", ".5", "-", "1e", "--1"]
+    right = ["499.00", "1e2", "0", "-0.5E+3", "20"]
+    write_messages(tables_dir, [b'{"Order_ID": "A", "Date": %s, "Total_Sales_INR": 2}' % x.encode() for x in wrong + right])
+    got = {r.offset: r for r in topic.parse_messages(spark, tables_dir).collect()}
+    for i, text in enumerate(wrong + right):
+        fields = [got[i][f] for f in FIELDS if got[i][f] is not None]
+        assert fields == ([] if text in wrong else ["A", text, "2"]), text
+
+
 def test_redelivery(spark, tables_dir):
     a = _payload("Order_ID", "A")
     b = _payload("Order_ID", "B")
