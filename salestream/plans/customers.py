@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salestream.functions.money import revenue_sum
 from salestream.functions.text import name_key
 from salestream.plans.inputs import clean_rows, named_rows, reuse
+from salestream.streaming.workspace import stored
 
 REPORT_FIELDS = ("Product_Category", "Payment_Method", "State")
 
@@ -51,3 +52,29 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     every = items.agg(F.count_distinct("order_id")).scalar()
     lift = F.col("orders_together") * every.cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def month_sketches(clean: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """(subject, month, sketch): one theta sketch of the distinct products and one of the customers of each month.
+
+    2^13 entries give a relative standard error of 1.1%.
+    """
+    subjects = F.explode(F.array(*(F.struct(F.lit(name).alias("subject"), F.col(column).alias("value"))
+                                   for name, column in (("product", "Product_Name"), ("customer", "Customer_ID")))))
+    values = clean.select(F.trunc("Order_Date", "month").alias("month"), subjects.alias("own")).select("month", "own.*")
+    return values.filter(F.col("value") != "").groupBy("subject", "month").agg(
+        F.theta_sketch_agg("value", lg_entries).alias("sketch"))
+
+
+def months_in_common(sketches: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """For any two months of a subject, the distinct values of each, of both and of either, from the sketches alone."""
+    a, b = (sketches.select("subject", F.col("month").alias(f"month_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    pairs = a.join(b, "subject").filter(F.col("month_a") < F.col("month_b"))
+    both, either = F.theta_intersection("sketch_a", "sketch_b"), F.theta_union("sketch_a", "sketch_b", lg_entries)
+    estimates = {"in_a": F.col("sketch_a"), "in_b": F.col("sketch_b"), "in_both": both, "in_either": either}
+    return pairs.select("subject", "month_a", "month_b", *(F.theta_sketch_estimate(x).alias(name) for name, x in estimates.items()))
+
+
+def months_in_common_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products and customers any two months have in common, by the order dates of all clean sales."""
+    return months_in_common(stored(month_sketches(clean_rows(spark, tables_dir)), "month_sketches"))

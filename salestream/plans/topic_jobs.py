@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestream.operators.cleaning import classify_messages, clean_from_classified
 from salestream.plans.exports import json_encode
-from salestream.plans.inputs import read_table, table_path
+from salestream.plans.inputs import read_table, table_path, topic_payloads
+from salestream.settings import CLEAN_FIELDS
 from salestream.sources.topic import read_topic_stream
-from salestream.streaming.topic_io import drain_to_table, header_value, payload_stream, publish
+from salestream.streaming.topic_io import drain_to_table, header_value, payload_stream, publish, publish_keyed
 from salestream.streaming.workspace import new_run_dir
 
 
@@ -45,3 +47,19 @@ def csv_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = spark.read.parquet(f"{root}/topic")
     return back.select(header_value("file_name").alias("file_name"),
                        header_value("record_no").cast("long").alias("record_no"), "value")
+
+
+def clean_sales_topic_job(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """Publish the clean sales as JSON messages, keyed by order and in the order of arrival, and read them back."""
+    payloads = topic_payloads(spark, tables_dir)
+    classified = classify_messages(payloads, extra=("timestamp",), keep_payload=False)
+    clean = clean_from_classified(classified, keep=("timestamp", "partition", "offset"))
+    sales = clean.select("Order_ID", "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                         F.to_json(F.struct("partition", "offset", *CLEAN_FIELDS)).cast("binary").alias("value"))
+    path = f"{new_run_dir(spark, 'clean_sales_topic')}/topic"
+    publish_keyed(sales, key="Order_ID", order=("timestamp", "source_partition", "source_offset"), partitions=partitions, path=path)
+    source = F.from_json(F.col("value").cast("string"), "partition int, offset long")
+    back = spark.read.schema("key binary, value binary, partition int, offset long").parquet(path)
+    return back.select(source["partition"].alias("source_partition"), source["offset"].alias("source_offset"),
+                       F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
+                       F.col("key").cast("string").alias("message_key"), "value")

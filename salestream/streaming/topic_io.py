@@ -56,6 +56,35 @@ def publish(records: DataFrame, *, bootstrap_servers: str | None = None, topic:
     numbered.select("partition", "offset", "timestamp", "key", "value", "headers").write.mode("error").parquet(path)
 
 
+def keyed_frame(records: DataFrame, key: str, order: tuple[str, ...], partitions: int) -> DataFrame:
+    """``records`` (``key`` and value) with the topic partition of each, dealt by key and sorted within by ``order``.
+
+    One task holds the rows of one topic partition, so no two write to the same one and the order stays.
+    A null key counts as a key of its own.
+    """
+    chosen = records.withColumn("partition", F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"))
+    return chosen.repartitionById(partitions, "partition").sortWithinPartitions(*order)
+
+
+def publish_keyed(records: DataFrame, *, key: str, order: tuple[str, ...], partitions: int, bootstrap_servers: str | None = None,
+                  topic: str | None = None, path: str | None = None) -> None:
+    """Publish one message per row of ``records``; all rows with the same ``key`` go to one partition, in order.
+
+    With ``path`` the topic is a Parquet folder, with offsets from 0 on in every partition.
+    """
+    dealt = keyed_frame(records, key, order, partitions)
+    message = [F.col(key).cast("binary").alias("key"), "value", "partition"]
+    if bootstrap_servers is not None:
+        # A producer that resends a failed request behind a later one would break the order.
+        (dealt.select(*message).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("kafka.enable.idempotence", "true").option("topic", topic).save())
+        return
+    if path is None:
+        raise ValueError("give bootstrap_servers and topic, or path")
+    offset = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    dealt.select(*message, offset.alias("offset")).write.mode("error").parquet(path)
+
+
 def header_value(name: str):
     """Text of message header ``name``."""
     return F.element_at(F.filter(F.col("headers"), lambda h: h["key"] == name), 1)["value"].cast("string")
