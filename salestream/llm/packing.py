@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -14,12 +15,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salestream.llm.staging import staged
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH = 2048
 END = 1
+LONG_SPACE = 50_000
 
 
 @cache
@@ -30,6 +33,21 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary for texts whose white space the faster encoder cannot take."""
+    found = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
+def encoded(text: str, folder: str) -> list[int]:
+    """The ids of a text, in which the names of special tokens are ordinary text."""
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return patient_encoder(folder).encode(text, add_special_tokens=False).ids
+    return encoder(folder).encode_ordinary(text)
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(part, start, n, doc_id, ids): each document's ids, and how many its partition had before it.
 
@@ -39,11 +57,11 @@ def tokenized(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text:
     picked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = encoder(tokenizer_dir).encode_ordinary, TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in rows:
             for low in range(0, batch.num_rows, 500):
                 own = batch.slice(low, 500)
-                ids = [np.array(encode(x or "") + [END], "<u2") for x in own.column(1).to_pylist()]
+                ids = [np.array(encoded(x or "", tokenizer_dir) + [END], "<u2") for x in own.column(1).to_pylist()]
                 n = np.fromiter(map(len, ids), np.int64, len(ids))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, np.int32)), pa.array(before + np.cumsum(n) - n), pa.array(n),

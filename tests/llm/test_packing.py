@@ -50,5 +50,13 @@ def test_token_ids_equal_the_tokenizer_file():
         assert packing.encoder(FOLDER).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_very_long_white_space():
+    """Texts made up for the test; a million spaces are more than the faster encoder can take."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 60_000 + "<|endoftext|>", " " * (packing.LONG_SPACE - 1) + "x"):
+        tokenizer.encode_special_tokens = True
+        assert packing.encoded(text, FOLDER) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(odd_docs):
     assert packing.pack(odd_docs.limit(0), FOLDER).count() == 0
