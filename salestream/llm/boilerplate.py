@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestream.llm.staging import staged
@@ -14,7 +14,11 @@ MARGIN = 0.1
 
 def site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """(doc_id, text_key, at, line, site, whole) for every line with words; ``whole`` hashes all such lines of the text."""
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+    def line_hash(line: Column) -> Column:
+        bare = F.trim(line, F.lit(" \t\r\x0b\x0c"))
+        return F.when(bare != "", F.xxhash64(bare))
+
+    hashes = F.transform(F.split("text", "\n"), line_hash)
     rows = docs.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64(site).alias("site"), hashes.alias("lines"))
     each = rows.select("*", F.xxhash64(F.array_compact("lines")).alias("whole"), F.posexplode("lines").alias("at", "line"))

@@ -23,6 +23,13 @@ def test_every_line_of_shared_menus_and_footers_goes(spark):
     assert got == {0: (rows[0][1], 0)} | {i: (f"own {i}\n\n\nmore {i}", 6) for i in range(1, 12)}
 
 
+def test_blank_lines_stay_whatever_ends_them(spark):
+    """Texts made up for the test, with line ends of two characters."""
+    rows = [(i, f"own {i}\r\n\r\nAll rights reserved.\r\n \t\r\nmore {i}", f"s{i}") for i in range(12)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.text for r in got if r.doc_id} == {f"own {i}\r\n\r\n \t\r\nmore {i}" for i in range(1, 12)}
+
+
 def test_near_the_limit_sites_are_counted_exactly(spark):
     for sites, removed in ((7, 0), (8, 7)):
         rows = [(i, f"own {i}\nnotice\nmore {i}", f"s{i}") for i in range(sites)]
