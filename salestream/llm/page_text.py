@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from salestream.llm.flat_text import map_texts
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose text is never shown as prose.
 SILENT = {"script", "style", "template", "noscript", "textarea", "svg", "title", "iframe", "math", "object"}
@@ -30,7 +31,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "u", "var"}
 # A start tag of these ends an open element of the same kind.
 SELF_CLOSING = {"li", "dt", "dd", "tr", "td", "th", "option"}
-AROUND = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+AROUND = {"nav", "footer", "aside", "button", "select", "menu", "dialog"}
 # Words in class, id or role that mark what stands around an article.
 AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav",
@@ -52,18 +53,43 @@ def named_around(names: str) -> bool:
     return any(own & AROUND_WORDS and own <= AROUND_WORDS | BESIDE_WORDS for own in parts)
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, list[int]]]:
-    """(path, text, depths of elements named as around an article) of each text block outside menus and the like."""
-    found: list[tuple[tuple[str, ...], str, list[int]]] = []
-    path: list[tuple[str, str, bool, bool]] = []  # tag, tag with its names, whether tag and names stand around the article
+@dataclass
+class Elements:
+    """The different paths of a page as a tree; a parent stands before its children."""
+    parents: list[int] = field(default_factory=lambda: [-1])
+    tags: list[str] = field(default_factory=lambda: [""])
+    around: list[bool] = field(default_factory=lambda: [False])  # by the names of the element
+    ids: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def child(self, parent: int, tag: str, names: str) -> int:
+        found = self.ids.setdefault((parent, f"{tag}.{names}"), len(self.tags))
+        if found == len(self.tags):
+            self.parents.append(parent)
+            self.tags.append(tag)
+            self.around.append(tag not in ("html", "body", "main", "article") and named_around(names))
+        return found
+
+
+def blocks(page: str) -> tuple[Elements, list[tuple[int, str]]]:
+    """The page's elements, and (element, text) of each text block outside menus and the like.
+
+    Every part of the page is read once, whatever is left open in it.
+    """
+    elements, found = Elements(), []
+    path: list[tuple[str, int, bool]] = []  # tag, element, whether the tag stands around an article
+    opened: Counter = Counter()
     text: list[str] = []
     at = 0
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line and not any(step[2] for step in path):
-            found.append((tuple(step[1] for step in path), line, [i for i, step in enumerate(path) if step[3]]))
+        if line and not opened["around"]:
+            found.append((path[-1][1] if path else 0, line))
+
+    def close() -> None:
+        tag, _, around = path.pop()
+        opened.subtract([f"<{tag}"] + ["around"] * around)
 
     while mark := MARKUP.search(page, at):
         text.append(page[at:mark.start()])
@@ -78,40 +104,64 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, list[int]]]:
             text.append(" ")
         elif closing:
             flush()
-            depth = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
-            if depth is not None:
-                del path[depth:]
+            if opened[f"<{tag}"]:
+                while path[-1][0] != tag:
+                    close()
+                close()
         else:
             flush()
             if path and (path[-1][0] == "p" or tag in SELF_CLOSING and path[-1][0] == tag):
-                path.pop()
+                close()
             names = " ".join("".join(x) for x in NAMES.findall(rest)).lower()
-            inner = any(step[0] in ("article", "main") for step in path)
-            around = tag in AROUND or tag == "header" and not inner
-            named = tag not in ("html", "body", "main", "article") and named_around(names)
-            path.append((tag, f"{tag}.{names}" if names else tag, around, named))
+            around = tag in AROUND or tag == "header" and not (opened["<article"] or opened["<main"])
+            path.append((tag, elements.child(path[-1][1] if path else 0, tag, names), around))
+            opened.update([f"<{tag}"] + ["around"] * around)
     text.append(page[at:])
     flush()
-    return found
+    return elements, found
+
+
+def outside_forms(elements: Elements, found: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The blocks that are in no form, or in one around the page: it has over half of the text, and paragraphs."""
+    if "form" not in elements.tags:
+        return found
+    letters, prose = np.zeros(len(elements.tags), np.int64), np.array([tag in ("p", "article", "main") for tag in elements.tags])
+    for element, line in found:
+        letters[element] += len(line)
+    for element in range(len(letters) - 1, 0, -1):
+        letters[elements.parents[element]] += letters[element]
+        prose[elements.parents[element]] |= prose[element]
+    inside = [False]
+    for element in range(1, len(letters)):
+        small = elements.tags[element] == "form" and not (prose[element] and 2 * letters[element] > letters[0])
+        inside.append(small or inside[elements.parents[element]])
+    return [x for x in found if not inside[x[0]]]
 
 
 def main_text(page: str) -> str:
     """The article's blocks joined by line ends; empty if the page has none."""
-    found = blocks(page)
+    elements, found = blocks(page)
+    found = outside_forms(elements, found)
     if not found:
         return ""
-    nodes, letters, marks = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, line, _ in found:
-        nodes[path] += 1
-        letters[path] += len(line)
-        marks[path] += len(MARKS.findall(line))
-    ratios = np.array([[letters[path] / nodes[path], 1 + marks[path] / nodes[path]] for path, _, _ in found])
+    nodes, letters, marks = Counter(), Counter(), Counter()
+    for element, line in found:
+        nodes[element] += 1
+        letters[element] += len(line)
+        marks[element] += len(MARKS.findall(line))
+    named = [0]
+    for element in range(1, len(elements.tags)):
+        named.append(named[elements.parents[element]] + elements.around[element])
+    ratios = np.array([[letters[x] / nodes[x], 1 + marks[x] / nodes[x]] for x, _ in found])
     near = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = (near[:-2] + 2 * ratios + near[2:]) / 4
-    fused = smooth.prod(axis=1) * np.array([letters[path] * LOWERED ** len(named) for path, _, named in found])
-    homes = {path[:-1] for (path, _, _), value in zip(found, fused) if value >= THRESHOLD * fused.max()}
-    return "\n".join(line for path, line, named in found if any(
-        path[:len(home)] == home and all(depth < len(home) for depth in named) for home in homes))
+    fused = smooth.prod(axis=1) * np.array([letters[x] * LOWERED ** named[x] for x, _ in found])
+    least = THRESHOLD * fused.max()
+    homes = {max(elements.parents[x], 0) for (x, _), value in zip(found, fused) if value >= least}
+    kept = [0 in homes]
+    for element in range(1, len(elements.tags)):
+        kept.append(element in homes or kept[elements.parents[element]] and not elements.around[element])
+    return "\n".join(line for element, line in found if kept[element])
 
 
 def extract_pages(pages: DataFrame, keep: list[str], column: str = "html") -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 from salestream.llm.page_text import extract_pages, main_text
 
 LONG = "This is a sentence of the article, with commas, and an end. " * 6
@@ -28,6 +30,22 @@ def test_names_of_wrappers_and_sections_do_not_hide_the_article():
     assert main_text(f'<article>{own}<section id="related-work"><p>Others did it.</p></section></article>') == f"{want}\nOthers did it."
 
 
+def test_a_form_around_the_page_does_not_hide_the_article():
+    """Pages made up for the test."""
+    own = f"<div><h1>Title</h1><p>{LONG}</p></div>"
+    assert main_text(f'<body><form action="/"><input name="state">{own}</form></body>') == f"Title\n{LONG.strip()}"
+    assert main_text(f"<body>{own}<form><p>Your name:</p><input></form></body>") == f"Title\n{LONG.strip()}"
+    assert main_text("<body><form>Name <input> Password <input></form></body>") == ""
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    """A megabyte of each fault; reading the rest of the page again for every tag would take hours."""
+    for part in ("<a ", "<div>x", "<div>x</p>", "<a \"'", "<! ", "<form><p>x. "):
+        before = time.process_time()
+        main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - before < 30, part
+
+
 def test_plain_markup_and_odd_pages(spark):
     assert main_text(f"<body><div><p>{LONG}</p><p>b</p></div><div class=sidebar>c</div>") == f"{LONG.strip()}\nb"
     for page in ("", "<", "<p", "<script>", "<!-- open", "</p></div>", "<a href='x"):
