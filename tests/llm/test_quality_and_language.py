@@ -1,4 +1,7 @@
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salestream.llm import language_model as lm
@@ -49,15 +52,57 @@ def test_language_on_held_out_documents(spark, data_root):
 
 def test_context_counts_stay_inside_texts(spark):
     docs = spark.createDataFrame([("ab", "x"), ("b", "x"), (None, "x"), ("ab", None), ("", "y")], "text string, lang string")
-    got = {(r.lang, r.triple): r.n for r in lm.count_triples(docs).collect()}
-    assert got == {("x", 1): 1, ("x", 64 + 2): 1, ("x", 2): 1}
-
-
-def test_code_lengths_are_probabilities():
-    counts = np.zeros(lm.CELLS, np.int64)
-    counts[[5, 70, 71, 4000]] = 3, 1, 9, 2
-    assert np.all(np.isfinite(lm.code_lengths(counts)))
-    assert (np.exp2(-lm.code_lengths(counts)).reshape(-1, 64).sum(1) <= 1 + 1e-9).all()
+    got = {(r.lang, r.gram): r.n for r in lm.count_grams(docs).collect()}
+    assert got == {("x", 97): 1, ("x", 97 * 256 + 98): 1, ("x", 98): 1}
+
+
+def plain_bits(trees, language, text):
+    """The code length of a text by the definition, byte by byte."""
+    total, padded = 0.0, bytes(lm.ORDER) + text
+    for at in range(lm.ORDER, len(padded)):
+        for k in range(lm.ORDER, -1, -1):
+            after = trees.get((language, k, padded[at - k:at]))
+            if after and padded[at] in after:
+                total -= math.log2(after[padded[at]] / (sum(after.values()) + len(after)))
+                break
+            if after:
+                total -= math.log2(len(after) / (sum(after.values()) + len(after)))
+        else:
+            total += 8
+    return total
+
+
+@pytest.mark.parametrize("max_entries", [lm.MAX_ENTRIES, 3000])
+def test_code_lengths_equal_those_of_plain_trees(small_docs, max_entries):
+    """With few entries only the contexts met most often are there."""
+    labelled = small_docs.where("lang IS NOT NULL AND doc_id % 2 = 0 AND length(text) < 3000")
+    model = lm.fit_languages(labelled, max_entries=max_entries)
+    trees = {}
+    for r in lm.context_trees(lm.count_grams(labelled), max_entries).collect():
+        trees.setdefault((r.lang, r.level, r.context.to_bytes(lm.ORDER, "big")[lm.ORDER - r.level:]), {})[r.gram & 255] = r.n
+    assert max_entries < 10_000 or len(trees) > 10_000
+    texts = ["Ein kurzer Satz.", "the and of THE", "東京 ñ 🙂", "", "\x00\x01"]
+    for text, bits in zip(texts, lm.measure(model, [t.encode() for t in texts])):
+        for name, got in zip(model.names, bits):
+            assert math.isclose(got, plain_bits(trees, name, text.encode()), rel_tol=1e-4, abs_tol=1e-3)
+
+
+def test_close_languages_in_one_script(spark):
+    """Two languages made up for the test from the same four Devanagari letters, which follow each other in other pairs."""
+    rng, letters = np.random.default_rng(1), "कखगघ"
+    after = [[0.7, 0.1, 0.1, 0.1], [0.1, 0.7, 0.1, 0.1], [0.1, 0.1, 0.7, 0.1], [0.1, 0.1, 0.1, 0.7]]
+
+    def text(turn):
+        at, out = 0, []
+        for _ in range(60):
+            at = int(rng.choice(4, p=np.roll(after[at], turn)))
+            out.append(letters[at])
+        return "".join(out)
+
+    rows = [(i, text(1 + i % 2), "ab"[i % 2]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = lm.predict_language(docs.where("doc_id >= 400"), lm.fit_languages(docs.where("doc_id < 400")), ["lang"])
+    assert found.where("lang = lang_pred").count() > 0.95 * 400
 
 
 def test_odd_rows_get_languages(odd_docs):
