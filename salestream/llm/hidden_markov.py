@@ -1,7 +1,7 @@
 """Text probabilities by a hidden Markov language model trained on the whole corpus.
 
-Words are grouped in classes: each of the OWN most frequent words is one, the others share
-SHARED classes by their last letters. The hidden states emit classes, and a class emits its
+Words are grouped in classes: every word found often enough is one, so that the model grows with
+the corpus, and rare words share SHARED classes by their last letters. The hidden states emit classes, and a class emits its
 words at their smoothed share in the training texts, so every possible word has a probability.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from salestream.llm.markov_chain import Chain, expected_counts, improved, log_li
 from salestream.llm.sampling import smallest_hashes
 from salestream.llm.staging import staged
 
-STATES, OWN, SHARED = 8, 2000, 1000
-END = SHARED + OWN
+STATES, SHARED = 12, 1000
+OWN_FROM = 50
 KNOWN_WORDS = 200_000
 FLUSH = 500_000
 SEGMENT = 2048
@@ -67,7 +68,7 @@ def frequent_words(counts: DataFrame, limit: int) -> list:
 
 
 def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "text", states: int = STATES,
-                rounds: int = 2, sample: int = 1500, known_words: int = KNOWN_WORDS) -> DataFrame:
+                rounds: int = 2, sample: int = 1500, known_words: int = KNOWN_WORDS, own_from: int = OWN_FROM) -> DataFrame:
     """Columns ``keep``, held_out, n_tokens, n_known, train_tokens, base_score and score for every row.
 
     Tokens are the lower-cased words and one end of text. Counts and training take all rows where
@@ -76,7 +77,8 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
     at the driver and goes on with ``rounds`` rounds of Baum-Welch over the corpus, whose expected
     counts are summed over the partitions; texts are cut every SEGMENT tokens for that.
 
-    The ``known_words`` most frequent words are sent to every task; the counts of the others are joined.
+    The ``known_words`` most frequent words are sent to every task; the counts of the others are joined. Of these,
+    all found ``own_from`` times have probabilities of their own in every state.
     """
     spark = docs.sparkSession
     texts = docs.select(*keep, F.col(held_out).alias("held_out"), F.col(text).alias("text"))
@@ -85,14 +87,16 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
     ends = train.count()
     by_class = counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
     total, kinds = sum(r.n for r in by_class) + ends, sum(r.kinds for r in by_class) + (ends > 0)
-    mass, variety = np.zeros(END + 1), np.zeros(END + 1)
+    frequent = frequent_words(counts, known_words)
+    own_words = sum(r.n >= own_from for r in frequent)
+    end = SHARED + own_words
+    mass, variety = np.zeros(end + 1), np.zeros(end + 1)
     for r in by_class:
         mass[r.shared], variety[r.shared] = r.n, r.kinds
-    mass[END], variety[END] = ends, ends > 0
-    frequent = frequent_words(counts, known_words)
+    mass[end], variety[end] = ends, ends > 0
     words = {bytes(r.word): i for i, r in enumerate(frequent)}
-    classes = np.array([SHARED + i if i < OWN else r.shared for i, r in enumerate(frequent)], np.int32)
-    for i, r in enumerate(frequent[:OWN]):
+    classes = np.array([SHARED + i if i < own_words else r.shared for i, r in enumerate(frequent)], np.int32)
+    for i, r in enumerate(frequent[:own_words]):
         mass[r.shared] -= r.n
         variety[r.shared] -= 1
         mass[SHARED + i], variety[SHARED + i] = r.n, 1
@@ -107,7 +111,7 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
             tokens = x.translate(LOWER).split()
             ids = np.fromiter((words.get(w, -1) for w in tokens), np.int64, len(tokens))
             rare = [tokens[i] for i in np.flatnonzero(ids < 0).tolist()]
-            symbols = np.full(len(tokens) + 1, END, "<u2")
+            symbols = np.full(len(tokens) + 1, end, "<u4")
             symbols[:-1][ids >= 0] = classes[ids[ids >= 0]]
             symbols[:-1][ids < 0] = [shared_class(w) for w in rare]
             known = weights[ids[ids >= 0]].sum() + np.log10(ends + 0.5)
@@ -123,10 +127,12 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
                              "rare array<struct<word: binary, times: bigint>>", encode), "coded-texts")
     chain = fit_chain(coded.where("NOT held_out").select("symbols"), mass, states, rounds, sample)
 
+    trained = spark.sparkContext.broadcast(chain)
+
     def follow(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            own = [np.frombuffer(x, "<u2") for x in part.column("symbols").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(log_likelihoods(chain, own) / np.log(10))],
+            own = [np.frombuffer(x, "<u4") for x in part.column("symbols").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(log_likelihoods(trained.value, own) / np.log(10))],
                                              names=["row", "path"])
 
     paths = coded.select("row", "symbols").mapInArrow(follow, "row bigint, path double")
@@ -145,20 +151,23 @@ def score_texts(docs: DataFrame, held_out: str, keep: list[str], text: str = "te
 def fit_chain(coded: DataFrame, mass: np.ndarray, states: int, rounds: int, sample: int) -> Chain:
     """Baum-Welch: first on a bounded sample at the driver, then over all sequences."""
     def cut(symbols: list[bytes]) -> list[np.ndarray]:
-        return [np.frombuffer(x[a:a + 2 * SEGMENT], "<u2") for x in symbols for a in range(0, len(x), 2 * SEGMENT)]
+        return [np.frombuffer(x[a:a + 4 * SEGMENT], "<u4") for x in symbols for a in range(0, len(x), 4 * SEGMENT)]
 
     chain = random_chain(mass, states)
-    starts = F.sequence(F.lit(0), F.floor((F.octet_length("symbols") - 1) / (2 * SEGMENT)).cast("int"))
-    segments = F.transform(starts, lambda i: F.substring("symbols", i * (2 * SEGMENT) + 1, F.lit(2 * SEGMENT)))
+    starts = F.sequence(F.lit(0), F.floor((F.octet_length("symbols") - 1) / (4 * SEGMENT)).cast("int"))
+    segments = F.transform(starts, lambda i: F.substring("symbols", i * (4 * SEGMENT) + 1, F.lit(4 * SEGMENT)))
     first = smallest_hashes(coded.select(F.explode(segments).alias("symbols")), "symbols", sample).collect()
     for _ in range(15 if first else 0):
         chain = improved(expected_counts(chain, cut([bytes(r.symbols) for r in first])), states)
     for _ in range(rounds if first else 0):
-        def count(parts: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
+        shared = coded.sparkSession.sparkContext.broadcast(chain)  # at most known_words words
+
+        def count(parts: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + states + len(mass), states))
             for part in parts:
-                total += expected_counts(chain, cut(part.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "n"])
+                total += expected_counts(shared.value, cut(part.column(0).to_pylist()))
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], names=["at", "n"])
 
         sums = coded.mapInArrow(count, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
         total = np.zeros((1 + states + len(mass)) * states)

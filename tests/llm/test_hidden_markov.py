@@ -74,7 +74,7 @@ def test_base_scores_and_held_out_gain(spark, data_root, known_words):
         assert (r.n_tokens, r.n_known) == want[r.doc_id][:2]
         assert math.isclose(r.base_score, want[r.doc_id][2], rel_tol=1e-9)
     held = [r for r in got if r.held_out]
-    assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > 0.92 * sum(r.base_score for r in held)
 
 
 def test_long_texts_alone_are_learned_from(spark):
