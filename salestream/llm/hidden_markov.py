@@ -22,7 +22,7 @@ from salestream.llm.markov_chain import Chain, expected_counts, improved, log_li
 from salestream.llm.sampling import smallest_hashes
 from salestream.llm.staging import staged
 
-STATES, SHARED = 12, 1000
+STATES, SHARED = 8, 1000
 OWN_FROM = 50
 KNOWN_WORDS = 200_000
 FLUSH = 500_000
