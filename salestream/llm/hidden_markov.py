@@ -167,9 +167,11 @@ def fit_chain(coded: DataFrame, mass: np.ndarray, states: int, rounds: int, samp
             for part in parts:
                 total += expected_counts(shared.value, cut(part.column(0).to_pylist()))
             seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], names=["at", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total.ravel()[seen], pa.float32())], names=["at", "n"])
 
-        sums = coded.mapInArrow(count, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        # Every task returns a number for each word and state, so there are only as many tasks as cores.
+        tasks = coded.coalesce(coded.sparkSession.sparkContext.defaultParallelism)
+        sums = tasks.mapInArrow(count, "at int, n float").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
         total = np.zeros((1 + states + len(mass)) * states)
         total[sums.column("at").to_numpy()] = sums.column("n").to_numpy()
         chain = improved(total.reshape(-1, states), states)
