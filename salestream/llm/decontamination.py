@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestream.llm.staging import staged
+
 WINDOW = 10
-BROADCAST_BYTES = 64 << 20
+BROADCAST_HASHES = 2_000_000  # some 100 MB as a hash table
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,34 +43,60 @@ def phrase(run: Column) -> Column:
     return F.translate(F.array_join(run, " "), UPPER, LOWER)
 
 
+def row_key(keep: list[str]) -> list[Column]:
+    """Two hashes that name a row by its text and by all of it; rows that share both have the same hits."""
+    return [F.xxhash64("text").alias("text_key"), F.xxhash64(*(F.col(f"`{c}`") for c in keep), "text").alias("row_key")]
+
+
+def hashed_windows(found: DataFrame, widths: list[int]) -> DataFrame:
+    """(text_key, row_key, at, width, hash) for each window of each width of the rows' words."""
+    hashes = found.select("text_key", "row_key", word_hashes("found").alias("hashes"))
+    sets = [F.struct(F.lit(n).alias("width"), window_hashes("hashes", n).alias("all")) for n in widths]
+    each = hashes.select("text_key", "row_key", F.explode(F.array(*sets)).alias("set"))
+    return each.select("text_key", "row_key", F.col("set.width").alias("width"), F.posexplode("set.all").alias("at", "hash"))
+
+
+def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
+    """(text_key, row_key, spans, items) of the rows of ``texts`` (text and its keys) that hold a window of an item.
+
+    First only hashes are looked up, so no words travel with them. Up to BROADCAST_HASHES window hashes of the
+    benchmark are broadcast; beyond that Spark shuffles the hashes of both sides. The few places found are
+    stored; their words alone are then read from the texts and compared with those of the items.
+    """
+    windows = staged(item_windows(benchmark, width), "benchmark-windows")
+    known = windows.groupBy("width").count().collect()  # one row for each width, at most ``width``
+    hashes = windows.select("hash").distinct()
+    if sum(r["count"] for r in known) <= BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    found = texts.select("text_key", "row_key", words(F.col("text")).alias("found"))
+    widths = sorted(r.width for r in known)
+    if not widths:
+        none = "text_key bigint, row_key bigint, spans array<struct<at: int, n: int>>, items array<{}>"
+        item_type = benchmark.schema["item_id"].dataType.simpleString()
+        return texts.sparkSession.createDataFrame([], none.format(item_type))
+    places = staged(hashed_windows(found, widths).join(hashes, "hash", "left_semi"), "benchmark-places")
+    listed = places.groupBy("text_key", "row_key").agg(F.collect_set(F.struct("at", "width", "hash")).alias("places"))
+    shown = texts.join(listed, ["text_key", "row_key"]).select(
+        "text_key", "row_key", words(F.col("text")).alias("found"), "places").dropDuplicates(["text_key", "row_key"])
+    runs = F.transform("places", lambda p: F.struct(
+        p.at.alias("at"), p.width.alias("width"), p.hash.alias("hash"),
+        phrase(F.slice("found", p.at + 1, p.width)).alias("phrase")))
+    each = shown.select("text_key", "row_key", F.explode(runs).alias("run")).select("text_key", "row_key", "run.*")
+    return each.join(windows, ["hash", "width", "phrase"]).groupBy("text_key", "row_key").agg(
+        F.sort_array(F.collect_set(F.struct("at", F.col("width").alias("n")))).alias("spans"),
+        F.collect_set("item_id").alias("items"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], width: int = WINDOW) -> DataFrame:
     """Columns ``keep`` of every row, n_words, spans (first word, number of words) and the items found there.
 
-    The windows of the items are hashed, and every window of every document is looked up among
-    them; a hit counts once its words are equal too. The window table is broadcast if it is
-    measured to fit BROADCAST_BYTES, else Spark joins by shuffling the document windows. Each row
-    is judged alone, so repeated rows all get their result.
+    Each row is judged alone, so repeated rows all get their result; rows without hits have empty lists.
     """
-    windows = item_windows(benchmark, width)
-    measured = windows.agg(F.sum(F.length("phrase") * 4 + 64).alias("bytes"), F.collect_set("width").alias("widths")).first()
-    if (measured.bytes or 0) <= BROADCAST_BYTES:
-        windows = F.broadcast(windows)
-    hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), words(F.col("text")).alias("found"))
-    hashed = hashed.select("*", F.monotonically_increasing_id().alias("row"), word_hashes("found").alias("hashes"))
-    nothing = F.array(F.struct(F.lit(0).alias("width"), F.lit(None).cast("array<bigint>").alias("all")))
-    sets = [F.struct(F.lit(n).alias("width"), window_hashes("hashes", n).alias("all")) for n in sorted(measured.widths)]
-    each = hashed.select("kept", "row", "found", F.explode(F.array(*sets) if sets else nothing).alias("set"))
-    each = each.select("kept", "row", "found", F.col("set.width").alias("width"),
-                       F.posexplode(F.concat(F.coalesce("set.all", F.array()), F.array(F.lit(None).cast("bigint"))))
-                       .alias("at", "hash"))
-    run = phrase(F.slice(each.found, each.at + 1, each.width))
-    same = (each.hash == windows.hash) & (each.width == windows.width)
-    met = each.join(windows, same, "left").where(each.hash.isNull() | (windows.phrase == run))
-    span = F.when(each.hash.isNotNull(), F.struct(each.at.alias("at"), each.width.alias("n")))
-    return met.select("row", "kept", F.size("found").alias("n_words"), span.alias("span"), "item_id").groupBy("row").agg(
-        F.first("kept").alias("kept"), F.first("n_words").cast("bigint").alias("n_words"),
-        F.sort_array(F.collect_set("span")).alias("spans"), F.collect_set("item_id").alias("items")
-    ).select("kept.*", "n_words", "spans", "items")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), "text", *row_key(keep))
+    hits = proven_hits(rows.select("text", "text_key", "row_key"), benchmark, width)
+    return rows.join(hits, ["text_key", "row_key"], "left").select(
+        "kept.*", F.size(words(F.col("text"))).cast("bigint").alias("n_words"),
+        F.coalesce("spans", F.array()).alias("spans"), F.coalesce("items", F.array()).alias("items"))
 
 
 def hit_words(spans: str = "spans") -> Column:
@@ -84,7 +112,6 @@ def hit_words(spans: str = "spans") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that hold no window of any benchmark item, with all their columns."""
-    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key"), F.xxhash64("text").alias("text_key")]
-    hits = benchmark_hits(docs.select("text", *key), benchmark, ["id_key", "text_key"], width)
-    keyed = docs.select(F.struct("*").alias("row"), *key)
-    return keyed.join(hits.where("size(spans) > 0"), ["id_key", "text_key"], "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "text", *row_key(["doc_id"]))
+    hits = proven_hits(rows.select("text", "text_key", "row_key"), benchmark, width)
+    return rows.join(hits, ["text_key", "row_key"], "left_anti").select("row.*")
