@@ -49,16 +49,20 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery.duplicate_payloads(messages)
 
 
-def dedup_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean sales with byte-identical redeliveries removed (first copy kept)."""
+def first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales with the timestamp of their message, without byte-identical redeliveries (first copy kept)."""
     raw = spread_narrow(read_topic_table(spark, table_path(tables_dir, "sale_messages")))
     payloads = raw.select("partition", "offset", "timestamp", redelivery.payload_digest(F.col("value")).alias("digest"),
                           decode_payload(F.col("value")).alias("payload"))
     classified = classify_messages(payloads, extra=("timestamp", "digest"), keep_payload=False)
     clean = clean_from_classified(classified, keep=("partition", "offset", "timestamp", "digest"))
-    columns = ["partition", "offset", *CLEAN_FIELDS]
-    return redelivery.first_copies(clean, ["timestamp", *columns]).select(*columns)
+    return redelivery.first_copies(clean, ["timestamp", "partition", "offset", *CLEAN_FIELDS])
+
+
+def dedup_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales with byte-identical redeliveries removed."""
+    return first_deliveries(spark, tables_dir).drop("timestamp")
 
 
-__all__ = ["clean_sales", "dedup_clean_sales", "duplicate_messages", "parse_messages",
+__all__ = ["clean_sales", "dedup_clean_sales", "duplicate_messages", "first_deliveries", "parse_messages",
            "reject_counts_per_batch", "reject_quarantine"]
