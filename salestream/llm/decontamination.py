@@ -82,9 +82,10 @@ def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
         p.at.alias("at"), p.width.alias("width"), p.hash.alias("hash"),
         phrase(F.slice("found", p.at + 1, p.width)).alias("phrase")))
     each = shown.select("text_key", "row_key", F.explode(runs).alias("run")).select("text_key", "row_key", "run.*")
-    return each.join(windows, ["hash", "width", "phrase"]).groupBy("text_key", "row_key").agg(
+    proven = each.join(windows, ["hash", "width", "phrase"]).groupBy("text_key", "row_key").agg(
         F.sort_array(F.collect_set(F.struct("at", F.col("width").alias("n")))).alias("spans"),
         F.collect_set("item_id").alias("items"))
+    return staged(proven, "benchmark-hits")  # of known size, so Spark need not shuffle all texts to join a few hits
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], width: int = WINDOW) -> DataFrame:
@@ -94,9 +95,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], width
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), "text", *row_key(keep))
     hits = proven_hits(rows.select("text", "text_key", "row_key"), benchmark, width)
-    return rows.join(hits, ["text_key", "row_key"], "left").select(
-        "kept.*", F.size(words(F.col("text"))).cast("bigint").alias("n_words"),
-        F.coalesce("spans", F.array()).alias("spans"), F.coalesce("items", F.array()).alias("items"))
+    counted = rows.select("kept", "text_key", "row_key", F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
+    return counted.join(hits, ["text_key", "row_key"], "left").select(
+        "kept.*", "n_words", F.coalesce("spans", F.array()).alias("spans"), F.coalesce("items", F.array()).alias("items"))
 
 
 def hit_words(spans: str = "spans") -> Column:
