@@ -74,8 +74,9 @@ def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
         none = "text_key bigint, row_key bigint, spans array<struct<at: int, n: int>>, items array<{}>"
         item_type = benchmark.schema["item_id"].dataType.simpleString()
         return texts.sparkSession.createDataFrame([], none.format(item_type))
-    places = staged(hashed_windows(found, widths).join(hashes, "hash", "left_semi"), "benchmark-places")
-    listed = places.groupBy("text_key", "row_key").agg(F.collect_set(F.struct("at", "width", "hash")).alias("places"))
+    places = hashed_windows(found, widths).join(hashes, "hash", "left_semi")
+    listed = staged(places.groupBy("text_key", "row_key").agg(
+        F.collect_set(F.struct("at", "width", "hash")).alias("places")), "benchmark-places")
     shown = texts.join(listed, ["text_key", "row_key"]).select(
         "text_key", "row_key", words(F.col("text")).alias("found"), "places").dropDuplicates(["text_key", "row_key"])
     runs = F.transform("places", lambda p: F.struct(
