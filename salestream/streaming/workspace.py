@@ -48,3 +48,21 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
     return [x.getPath().getName() for x in found if x.isDirectory()]
+
+
+def date_files(spark: SparkSession, path: str, column: str) -> None:
+    """Give the files in each folder ``<column>=<n>`` a time of their own, later for greater numbers.
+
+    A file stream reads files in the order of their times. Some object stores keep their own times; there this raises.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = sorted(int(name.split("=")[1]) for name in folders(spark, path) if name.startswith(f"{column}="))
+    for order, number in enumerate(numbers):
+        time = (1_000_000_000 + order) * 1000
+        found = system.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={number}"), True)
+        while found.hasNext():
+            file = found.next().getPath()
+            system.setTimes(file, time, -1)
+            if system.getFileStatus(file).getModificationTime() != time:
+                raise RuntimeError(f"files under {path} cannot be given a time")

@@ -4,10 +4,11 @@ import pytest
 
 from helpers import message_stream, write_messages
 from salestream.plans import batches, rankings, streams, topic
-from salestream.streaming.replay import replay_days
+from salestream.streaming.replay import replay_days, replay_rows
 from salestream.streaming.sales_job import OUTPUTS, SalesStreamJob
 from salestream.streaming.workspace import new_run_dir
-from salestream.plans.inputs import table_path
+from salestream.streaming.weekly import read_weekly, start_weekly_job, units_by_date, weekly_units_by_batch
+from salestream.plans.inputs import clean_rows, table_path
 from salestream.sources.topic import read_topic_table
 
 # A made-up order line for the tests.
@@ -103,24 +104,34 @@ def test_console_report_lines(spark, tables_dir):
     assert len(by[(1, "row")]) == 4 and any(" | null | " in x for x in by[(1, "row")])
 
 
-def test_weekly_stream_equals_batch_form(spark, tables_dir):
-    from salestream.streaming.weekly import read_weekly, start_weekly_job
+@pytest.mark.parametrize("lagging", [False, True])
+def test_weekly_stream_goes_on_after_a_stop_and_equals_the_batch_form(spark, tables_dir, lagging):
     rows = [(0, dict(BASE, Date="2025-01-01", Quantity="1")), (1, dict(BASE, Date="2024-12-20", Quantity="3")),
             (40, dict(BASE, Date="2025-02-10", Quantity="2")), (41, dict(BASE, Date="2025-01-02", Quantity="4")),
-            (41, dict(BASE, Date="2025-02-01", Quantity="8")), (42, dict(BASE, Product_Name="Pen", Quantity="5"))]
+            (41, dict(BASE, Date="2025-02-01", Quantity="8")), (42, dict(BASE, Product_Name="Pen", Quantity="5")),
+            (43, dict(BASE, Product_Name="", Quantity="5")), (44, dict(BASE, Date="2025-02-11", Quantity="16"))]
     write_messages(tables_dir, [(d, json.dumps(r).encode()) for d, r in rows])
+    clean = clean_rows(spark, tables_dir, with_batch=True)
+    days = clean.select("batch_id").distinct()
     root = new_run_dir(spark, "weekly")
-    stream = message_stream(spark, tables_dir, f"{root}/replay", 1)
-    job = SalesStreamJob(f"{root}/unused")
-    clean = job.clean_batch(stream)
-    start_weekly_job(clean, f"{root}/weekly").awaitTermination()
-    got = sorted(tuple(r) for r in read_weekly(spark, f"{root}/weekly").collect())
-    from salestream.plans.inputs import clean_rows
-    from salestream.streaming.weekly import weekly_units_by_batch
-    lagged = weekly_units_by_batch(clean_rows(spark, tables_dir, with_batch=True), 30, lag_batches=1)
-    assert got == sorted(tuple(r) for r in lagged.collect())
-    strict = sorted(tuple(r) for r in streams.weekly_product_units(spark, tables_dir).collect())
-    assert strict != got and len(strict) == len(got) - 1
+    stream = replay_rows(units_by_date(clean), days, f"{root}/replay", files=2)
+    epochs = []
+
+    def stop(epoch):
+        epochs.append(epoch)
+        if epochs == [0, 1, 2]:
+            raise RuntimeError("stopped")
+
+    assert read_weekly(spark, f"{root}/weekly").count() == 0
+    with pytest.raises(Exception, match="stopped"):
+        start_weekly_job(stream, f"{root}/weekly", lagging=lagging, hook=stop).awaitTermination()
+    start_weekly_job(stream, f"{root}/weekly", lagging=lagging, hook=stop).awaitTermination()
+    assert epochs[:7] == [0, 1, 2, 2, 3, 4, 5]
+    got = sorted(map(tuple, read_weekly(spark, f"{root}/weekly").collect()))
+    assert got == sorted(map(tuple, weekly_units_by_batch(clean, 30, int(lagging), days).collect()))
+    query = streams.weekly_product_units_stream if lagging else streams.weekly_product_units
+    assert got == sorted(map(tuple, query(spark, tables_dir).collect()))
+    assert sum(units for *_, units in got) == (34 if lagging else 30), "one late row more stays with the lag"
 
 
 def test_stream_report_and_running_distinct(spark, tables_dir):
