@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salestream.llm.staging import staged
 
 WINDOW = 10
-BROADCAST_HASHES = 2_000_000  # some 100 MB as a hash table
+BROADCAST_HASHES = 2_000_000  # rows of one or two hashes, some 100 MB as a hash table
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,6 +56,11 @@ def hashed_windows(found: DataFrame, widths: list[int]) -> DataFrame:
     return each.select("text_key", "row_key", F.col("set.width").alias("width"), F.posexplode("set.all").alias("at", "hash"))
 
 
+def lookup(hashes: DataFrame, rows: int) -> DataFrame:
+    """One side of a join, of ``rows`` rows: up to BROADCAST_HASHES are broadcast; beyond that Spark shuffles both sides."""
+    return F.broadcast(hashes) if rows <= BROADCAST_HASHES else hashes
+
+
 def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """(text_key, row_key, spans, items) of the rows of ``texts`` (text and its keys) that hold a window of an item.
 
@@ -65,9 +70,7 @@ def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     """
     windows = staged(item_windows(benchmark, width), "benchmark-windows")
     known = windows.groupBy("width").count().collect()  # one row for each width, at most ``width``
-    hashes = windows.select("hash").distinct()
-    if sum(r["count"] for r in known) <= BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
+    hashes = lookup(windows.select("hash").distinct(), sum(r["count"] for r in known))
     found = texts.select("text_key", "row_key", words(F.col("text")).alias("found"))
     widths = sorted(r.width for r in known)
     if not widths:
@@ -77,8 +80,9 @@ def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     places = hashed_windows(found, widths).join(hashes, "hash", "left_semi")
     listed = staged(places.groupBy("text_key", "row_key").agg(
         F.collect_set(F.struct("at", "width", "hash")).alias("places")), "benchmark-places")
-    shown = texts.join(listed, ["text_key", "row_key"]).select(
-        "text_key", "row_key", words(F.col("text")).alias("found"), "places").dropDuplicates(["text_key", "row_key"])
+    keys = ["text_key", "row_key"]
+    few = texts.join(lookup(listed.select(keys), listed.count()), keys, "left_semi").dropDuplicates(keys)
+    shown = few.join(listed, keys).select(*keys, words(F.col("text")).alias("found"), "places")
     runs = F.transform("places", lambda p: F.struct(
         p.at.alias("at"), p.width.alias("width"), p.hash.alias("hash"),
         phrase(F.slice("found", p.at + 1, p.width)).alias("phrase")))
@@ -86,7 +90,7 @@ def proven_hits(texts: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     proven = each.join(windows, ["hash", "width", "phrase"]).groupBy("text_key", "row_key").agg(
         F.sort_array(F.collect_set(F.struct("at", F.col("width").alias("n")))).alias("spans"),
         F.collect_set("item_id").alias("items"))
-    return staged(proven, "benchmark-hits")  # of known size, so Spark need not shuffle all texts to join a few hits
+    return staged(proven, "benchmark-hits")
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], width: int = WINDOW) -> DataFrame:
@@ -116,4 +120,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     """The rows of ``docs`` that hold no window of any benchmark item, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), "text", *row_key(["doc_id"]))
     hits = proven_hits(rows.select("text", "text_key", "row_key"), benchmark, width)
-    return rows.join(hits, ["text_key", "row_key"], "left_anti").select("row.*")
+    keys = ["text_key", "row_key"]
+    return rows.join(lookup(hits.select(keys), hits.count()), keys, "left_anti").select("row.*")
