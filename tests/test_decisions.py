@@ -101,6 +101,20 @@ def test_recommendations_with_many_ties(spark):
         bought, [(a, b, n * n / (x * y)) for a, b, n, x, y in pairs], 3)
 
 
+def test_customers_of_many_products_weigh_few_links(spark):
+    """Two hundred products that all go with each other, each best with its neighbours; two customers own most of them."""
+    names = [f"p{i:03}" for i in range(200)]
+    pairs = [(a, b, 2, 4, 4 + j - i) for i, a in enumerate(names) for j, b in enumerate(names) if i < j]
+    bought = {"even": set(names[::2]), "most": set(names) - set(names[5::10]), "few": {"p007"}}
+    partners = recommendations.ranked_partners(spark.createDataFrame(
+        pairs, "product_a string, product_b string, orders_together long, orders_a long, orders_b long"))
+    owned = spark.createDataFrame([(c, p) for c, own in bought.items() for p in own], "customer_id string, product_name string")
+    assert recommendations.links_to_weigh(owned, partners).count() < 10 * owned.count()
+    got = recommendations.recommend(owned, partners).collect()
+    assert {(r.customer_id, r["rank"]): (r.product_name, r.score, r.because_of) for r in got} == best_products(
+        bought, [(a, b, n * n / (x * y)) for a, b, n, x, y in pairs], 10)
+
+
 def test_conformed_sales(spark, sales):
     folder, rows = sales
 
