@@ -1,5 +1,4 @@
 import json
-import os
 import re
 
 import pytest
@@ -222,7 +221,7 @@ def test_only_the_latest_snapshots_stay(spark, tables_dir):
     assert sorted(os.listdir(job.path("state/snapshots").removeprefix("file:"))) == ["3", "5"]
 
 
-def test_cached_aggregates_are_dealt_to_tasks_by_a_shuffle(spark, small_dir, tmp_path):
+def test_cached_aggregates_are_dealt_to_tasks_by_a_shuffle(spark, tables_dir, tmp_path):
     """A task that reads many shuffle partitions of an aggregate would hold a hash table for each."""
     plans = []
 
@@ -232,6 +231,7 @@ def test_cached_aggregates_are_dealt_to_tasks_by_a_shuffle(spark, small_dir, tmp
             plans.extend(df._jdf.queryExecution().analyzed().toString() for df in (units, kept[-2]))
             return ranked
 
-    messages = spark.read.parquet(os.path.join(small_dir, "sale_messages.parquet"))
+    write_messages(tables_dir, _messages())
+    messages = read_topic_table(spark, table_path(tables_dir, "sale_messages"))
     Watched(str(tmp_path / "job"), outputs=("sales_stats",)).run_batch(messages, 0, batch_column=None)
     assert len(plans) == 2 and not any(re.search(r"Repartition \d+, false", plan) for plan in plans)
