near_vectors: compare only the vectors at home in a cell with its other members

Symptom: linking near vectors spent most of its CPU time in the comparison of vectors within cells.
Evidence: a cell holds about 17 visiting vectors for each one at home; all pairs were multiplied, and the pairs of two visitors thrown away. On 51,282 vectors (0.02 GB) Python took 1124 of 1576 CPU seconds a GB.
Fix: only vectors at home are multiplied with all members of the cell; visitors get their links from the same products.
Effect: at 0.6 GB of input CPU 395 -> 250 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 18501 -> 1934 s, shuffle 6.25 -> 6.25 GB, spill 1.11 -> 1.15 GB, read 2.77 -> 2.77 GB, longest task 504 -> 39 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 290 -> 244 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -60,24 +60,26 @@ def visited_cells(x: np.ndarray, books: list[np.ndarray], reach: float) -> tuple
 
 
 def near_in_cell(x: np.ndarray, home: np.ndarray, weight: np.ndarray, block: np.ndarray, min_cosine: float):
-    """Links of each vector within a cell, and links enough to join them; pairs of two visitors belong elsewhere."""
+    """Links of each vector within a cell, and links enough to join them; pairs of two visitors belong elsewhere.
+
+    So only the vectors at home are compared with all others. Most members of a cell are visitors.
+    """
     links, near = np.zeros(len(x), np.int64), np.zeros(len(x), bool)
     apart = len(np.unique(block)) > 1
-    step = max(1, (1 << 21) // len(x))
-
-    def pairs(rows: np.ndarray | slice, columns: np.ndarray | slice) -> np.ndarray:
-        return (x[rows] @ x[columns].T >= min_cosine) & (home[rows][:, None] | home[columns])
-
-    for a in range(0, len(x), step):
-        rows = slice(a, min(a + step, len(x)))
-        hit = pairs(rows, slice(None))
-        hit[np.arange(hit.shape[0]), np.arange(rows.start, rows.stop)] = False
-        near[rows] = hit.any(axis=1)
+    residents, step = np.flatnonzero(home), max(1, (1 << 21) // len(x))
+    for a in range(0, len(residents), step):
+        rows = residents[a:a + step]
+        hit = x[rows] @ x.T >= min_cosine
+        hit[np.arange(len(rows)), rows] = False
+        near |= hit.any(axis=0)
+        near[rows] |= hit.any(axis=1)
         if apart:  # pairs within one block are counted where that block is alone
             hit &= block[rows][:, None] != block
-        links[rows] = hit @ weight
+        links[rows] += hit @ weight
+        links += np.where(home, 0, weight[rows] @ hit)
     at = np.flatnonzero(near)
-    a, b = spanning_links(len(at), lambda i, rest: pairs(at[i:i + 1], at[rest])[0])
+    y, lives = x[at], home[at]
+    a, b = spanning_links(len(at), lambda i, rest: (y[rest] @ y[i] >= min_cosine) & (lives[i] | lives[rest]))
     return links, at[a], at[b]
 
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from salestream.llm.vectors import link_vectors
+from salestream.llm.vectors import link_vectors, near_in_cell, unit
 
 
 def brute(ids, vectors, limit=0.95):
@@ -50,3 +50,30 @@ def test_recall_on_the_table(spark, data_root):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+class Counted(np.ndarray):
+    """Counts the pairs of vectors that are multiplied with each other."""
+
+    pairs = 0
+
+    def __matmul__(self, other):
+        product = np.asarray(self) @ np.asarray(other)
+        if self.dtype == float:
+            Counted.pairs += product.size
+        return product
+
+
+def test_visitors_of_a_cell_are_not_compared_with_each_other():
+    rng = np.random.default_rng(2)
+    x = unit([v.tobytes() for v in np.repeat(rng.normal(size=(100, 16)), 6, axis=0) + rng.normal(size=(600, 16)) * 0.1])
+    home, weight, block = rng.random(600) < 0.1, rng.integers(1, 4, 600), rng.integers(0, 2, 600)
+    near = (x @ x.T >= 0.95) & (home[:, None] | home) & ~np.eye(600, dtype=bool)
+    for blocks, counted in ((0 * block, near), (block, near & (block[:, None] != block))):
+        Counted.pairs = 0
+        links, a, b = near_in_cell(x.view(Counted), home, weight, blocks, 0.95)
+        assert links.tolist() == (counted @ weight).tolist() and near[a, b].all()
+        assert {*a.tolist(), *b.tolist()} == {*np.flatnonzero(near.any(axis=1)).tolist()}
+        assert Counted.pairs < 0.3 * 600 ** 2
+    links, a, b = near_in_cell(x, np.zeros(600, bool), weight, block, 0.95)
+    assert not links.any() and not len(a) and not len(b)
