product_recommendations_job: parse the topic once for customers and orders

Symptom: most of the CPU time for recommendations went into parsing messages.
Evidence: what customers bought and what orders hold were each drawn from the whole topic, in two stages of 26 and 24 CPU seconds out of about 73 for 1.02 million messages (0.06 GB).
Fix: the three columns that both need are kept on disk after one parse, and given up once both tables are there. products_bought_together takes clean rows that its caller already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1372 -> 948 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.77 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 348 -> 348 MB; at 6 GB of input CPU 7341 -> 4795 s, shuffle 11.34 -> 11.34 GB, spill 1.56 -> 1.57 GB, read 6.16 -> 4.60 GB, longest task 529 -> 478 s, peak JVM execution memory of a task 2366 -> 2366 MB; with hot keys, at 1 GB of input CPU 1407 -> 937 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.77 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 348 -> 348 MB.

@@ -40,9 +40,12 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return sums.select("cohort_month", "months_after", "customers", (F.col("customers") / whole).alias("retention"), "revenue")
 
 
-def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of products that share orders, and how much more often than by chance (lift)."""
-    named = named_rows(clean_rows(spark, tables_dir)).filter(F.col("Order_ID") != "")
+def products_bought_together(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance (lift).
+
+    A caller that already holds the clean rows of the topic gives them as ``clean``, and they are not parsed again.
+    """
+    named = named_rows(clean_rows(spark, tables_dir) if clean is None else clean).filter(F.col("Order_ID") != "")
     items = reuse(named.select(F.col("Order_ID").alias("order_id"), F.col("Product_Name").alias("product")).distinct())
     orders = items.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     pairs = (items.withColumnRenamed("product", "product_a")

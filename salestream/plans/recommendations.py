@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,16 @@ def recommend(bought: DataFrame, partners: DataFrame, top: int = TOP_N) -> DataF
 
 
 def product_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations for every customer on the topic."""
-    named = named_rows(clean_rows(spark, tables_dir)).filter(F.col("Customer_ID") != "")
-    bought = reuse(named.select(F.col("Customer_ID").alias("customer_id"), F.col("Product_Name").alias("product_name")).distinct())
-    return recommend(bought, reuse(ranked_partners(products_bought_together(spark, tables_dir))))
+    """Recommendations for every customer on the topic.
+
+    Customers and orders are both drawn from the clean rows, so the columns they need are kept on disk until both
+    are, and the topic is parsed once.
+    """
+    clean = clean_rows(spark, tables_dir).select("Order_ID", "Customer_ID", "Product_Name").persist(StorageLevel.DISK_ONLY)
+    try:
+        named = named_rows(clean).filter(F.col("Customer_ID") != "")
+        bought = reuse(named.select(F.col("Customer_ID").alias("customer_id"), F.col("Product_Name").alias("product_name")).distinct())
+        partners = reuse(ranked_partners(products_bought_together(spark, tables_dir, clean)))
+    finally:
+        clean.unpersist()
+    return recommend(bought, partners)

@@ -1,6 +1,7 @@
 """Reorder points, complaint words, recommendations and the conformed sales table against plain Python."""
 
 import datetime as dt
+import json
 import math
 import statistics
 import unicodedata
@@ -9,7 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
-from salestream.plans import conformed, customers, exports, recommendations, reviews, stock, topic
+from helpers import write_messages
+from salestream.plans import conformed, customers, exports, inputs, recommendations, reviews, stock, topic
 from salestream.settings import CLEAN_FIELDS
 
 
@@ -88,6 +90,22 @@ def test_recommendations(spark, sales):
     assert {(r.customer_id, r["rank"]): (r.product_name, r.score, r.because_of) for r in got} == best_products(bought, pairs, 10)
 
 
+def test_recommendations_parse_the_topic_once(spark, tables_dir, monkeypatch):
+    """Made-up order lines, some sent twice, some without an order, a customer or a product."""
+    lines = [(f"o{i}", c, p) for i, (c, own) in enumerate([("c1", "ab"), ("c2", "ab"), ("c3", "abc"), ("c4", "bc"), ("c5", "a"), ("", "ad"),
+                                                           (None, "ad")]) for p in own]
+    lines += [*lines[:3], ("", "c6", "a"), ("", "c6", "e"), ("o9", "c7", ""), ("o9", "c7", None), (None, "c8", "a")]
+    rest = {"Date": "2025-01-01", "Quantity": "1", "Unit_Price_INR": "5", "Total_Sales_INR": "5"}
+    write_messages(tables_dir, [*(json.dumps({"Order_ID": o, "Customer_ID": c, "Product_Name": p} | rest).encode() for o, c, p in lines), None])
+    reads = []
+    monkeypatch.setattr(inputs, "read_topic_table", lambda *a, read=inputs.read_topic_table: reads.append(a) or read(*a))
+    got = recommendations.product_recommendations_job(spark, tables_dir).collect()
+    assert len(reads) == 1
+    bought = {"c1": set("ab"), "c2": set("ab"), "c3": set("abc"), "c4": set("bc"), "c5": {"a"}, "c6": set("ae")}
+    assert {(r.customer_id, r["rank"]): (r.product_name, r.score, r.because_of) for r in got} == best_products(
+        bought, [("a", "b", 9 / 24), ("a", "d", 4 / 12), ("b", "c", 4 / 8)], 10)
+
+
 def test_recommendations_with_many_ties(spark):
     """Twelve products, all sold with each other equally often; customers own from one to eleven of them."""
     names = [f"p{i:02}" for i in range(12)]
