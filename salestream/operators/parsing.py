product_recommendations_job: look for bare numbers before quoting them

Symptom: after the topic is parsed only once, parsing is still more than half of the CPU time for recommendations.
Evidence: the stage that parses takes 28 of about 50 CPU seconds for 1.02 million messages (0.06 GB). The pattern that puts quotes around bare numbers ran over every message, though the producer quotes all values.
Fix: a short pattern first looks for a colon before a number, and only messages that have one are rewritten. The end of an object is tested by its last character before a pattern is tried.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1372 -> 948 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.77 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 348 -> 348 MB; at 6 GB of input CPU 7341 -> 4795 s, shuffle 11.34 -> 11.34 GB, spill 1.56 -> 1.57 GB, read 6.16 -> 4.60 GB, longest task 529 -> 478 s, peak JVM execution memory of a task 2366 -> 2366 MB; with hot keys, at 1 GB of input CPU 1407 -> 937 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.77 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 348 -> 348 MB.

@@ -18,6 +18,9 @@ from salestream.settings import RAW_FIELDS
 # A bare number, as JSON writes it, as the value of one of the given keys.
 BARE_NUMBER = r'([{,]\s*"(?:%s)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
+# Stands in every text that BARE_NUMBER matches and takes a fraction of its time; a producer that quotes all values sends hardly any.
+NUMBER_AFTER_COLON = r":\s*-?[0-9]"
+
 
 def looks_like_object(payload: Column) -> Column:
     """Starts with '{' once leading and trailing spaces (U+0020 only) are removed."""
@@ -31,12 +34,13 @@ def mentions_order_id(payload: Column) -> Column:
 
 def sale_struct(payload: Column, fields: tuple[str, ...] = RAW_FIELDS) -> Column:
     """The raw text ``fields`` of a payload as one struct; NULL unless it is exactly one complete object."""
-    quoted = F.regexp_replace(payload, BARE_NUMBER % "|".join(fields), '$1"$2"')
+    quoted = F.when(payload.rlike(NUMBER_AFTER_COLON),
+                    F.regexp_replace(payload, BARE_NUMBER % "|".join(fields), '$1"$2"')).otherwise(payload)
     schema = T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
     # Between brackets, text after the object or a second object is an error or a second element.
     found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema),
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    whole = payload.rlike(r"\}\s*\z")
+    whole = payload.endswith("}") | payload.rlike(r"\}\s*\z")  # few payloads need the pattern
     return F.get(F.get(F.filter(F.array(found), lambda x: whole & (F.size(x) == 1)), F.lit(0)), F.lit(0))
 
 
