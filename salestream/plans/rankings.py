@@ -84,14 +84,13 @@ def cumulative_arrays(units: DataFrame, batches: DataFrame, depth: int = CMS_DEP
 
 
 def estimates_at(pairs: DataFrame, arrays: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
-    """``(batch_id, product_name, value)``: estimate of each pair from the sketch at its batch.
+    """``pairs`` (batch_id, product_name and any others) with ``value``, their estimate from the sketch at that batch.
 
     ``arrays`` holds the counters of each batch (see :func:`cumulative_arrays`).
     """
     reads = [F.element_at("totals", (F.lit(i * width + 1) + hash_position(F.col("product_name"), i, width))
                           .cast("int")) for i in range(depth)]
-    return pairs.join(arrays, "batch_id").select("batch_id", "product_name",
-                                                 F.least(*reads).cast("long").alias("value"))
+    return pairs.join(arrays, "batch_id").select(*pairs.columns, F.least(*reads).cast("long").alias("value"))
 
 
 def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, depth: int = CMS_DEPTH,
@@ -119,10 +118,8 @@ def approx_running_top(units: DataFrame, batches: DataFrame, k: int = TOP_N, dep
     if prior_candidates is not None:
         carried = prior_candidates.select("product_name").withColumn("first_batch", F.lit(stats["lo"]).cast("long"))
         firsts = firsts.unionByName(carried).groupBy("product_name").agg(F.min("first_batch").alias("first_batch"))
-    final_pairs = firsts.select(F.lit(stats["hi"]).cast("long").alias("batch_id"), "product_name")
-    final_est = estimates_at(final_pairs, arrays, depth, width).select(
-        "product_name", F.col("value").alias("final"))
-    products = firsts.join(final_est, "product_name")
+    at_end = firsts.withColumn("batch_id", F.lit(stats["hi"]).cast("long"))
+    products = estimates_at(at_end, arrays, depth, width).select("product_name", "first_batch", F.col("value").alias("final"))
     pairs = running_top.candidate_pairs(products, floors)
     values = estimates_at(pairs, arrays, depth, width)
     return running_top.rank_top(values, k)

@@ -148,6 +148,16 @@ def test_approx_running_top_matches_brute_force(spark, small_model):
         assert got[b] == top, b
 
 
+def test_running_top_lists_the_products_once(spark):
+    units = spark.createDataFrame([(b, p, n) for b in range(3) for n, p in enumerate("abcd", b + 1)] + [(1, "e", 90)],
+                                  "batch_id long, product_name string, qty_sum long")
+    carried = spark.createDataFrame([("z",), ("a",)], "product_name string")
+    ranked = rankings.approx_running_top(units, units.select("batch_id").distinct(), k=2, prior_candidates=carried)
+    got = {(r["batch_id"], r["rank"]): (r["product_name"], r["value"]) for r in ranked.collect()}
+    assert got == {(0, 1): ("d", 4), (0, 2): ("c", 3), (1, 1): ("e", 90), (1, 2): ("d", 9), (2, 1): ("e", 90), (2, 2): ("d", 15)}
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
+
+
 def test_distinct_estimates_close(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     exact = {r["batch_id"]: r["unique_products"] for r in batches.exact_unique_products_per_batch(spark, d).collect()}
